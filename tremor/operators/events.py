@@ -41,7 +41,7 @@ def is_finite(c: Column) -> Column:
     return F.abs(c) < F.lit(float("inf"))
 
 
-def _typed_fields(v: Column) -> list[Column]:
+def typed_fields(v: Column) -> list[Column]:
     coords = numbers_of(v, "$.coordinates")
     return [
         text_of(v, "$.action").alias("action"),
@@ -70,7 +70,7 @@ def type_events(log: DataFrame, dedupe: bool = True) -> DataFrame:
     records = as_text_records(log)
     parsed = records.select("topic", "partition", "offset", "record_ts",
                             parse_object(F.col("value")).alias("v")).where(F.col("v").isNotNull())
-    typed = parsed.select("topic", "partition", "offset", "record_ts", *_typed_fields(F.col("v")))
+    typed = parsed.select("topic", "partition", "offset", "record_ts", *typed_fields(F.col("v")))
     typed = typed.withColumn("x", F.get("coordinates", 0)).withColumn("y", F.get("coordinates", 1))
     return distinct_records(typed) if dedupe else typed
 

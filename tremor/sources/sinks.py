@@ -11,3 +11,17 @@ def print_results(df: DataFrame, rows: int = 1000, truncate: bool = False):
         return df.writeStream.format("console").option("truncate", str(truncate).lower()).start()
     df.show(rows, truncate=truncate)
     return None
+
+
+def write_records(records: DataFrame, path: str, mode: str = "append") -> None:
+    """Keyed log records (``key``, ``value`` and any carried columns) to a Parquet folder."""
+    records.write.mode(mode).parquet(path)
+
+
+def write_batch_idempotent(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch under ``batch_id=<n>``; a replayed batch overwrites its own folder.
+
+    Used from ``foreachBatch``: Spark may re-run the last batch after a failure, and
+    overwriting its folder keeps the output exactly-once.
+    """
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
