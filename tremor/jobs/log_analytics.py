@@ -181,3 +181,41 @@ WINDOW_COUNTS_2MIN_SQL = _sliding_count_sql(120_000_000, 5_000_000)
 WINDOW_COUNTS_15MIN_SQL = _sliding_count_sql(900_000_000, 300_000_000)
 TUMBLING_COUNTS_30MIN_SQL = _sliding_count_sql(HALF_HOUR_US, HALF_HOUR_US)
 
+
+
+def window_geometric_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Robust epicenter per 30-minute window: the point of least total distance to its messages."""
+    from tremor.operators.geomedian import window_geometric_median as geometric_median
+    return geometric_median(log_points(spark, base_dir))
+
+
+def describe_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readable text for each 30-minute window mean of the log and for the overall mean."""
+    return agg.describe_means(ev.type_events(read_event_log(spark, base_dir)))
+
+
+def _mean_text_sql(s: str, n: str) -> str:
+    q = f"((2 * abs({s}) + {n} * 1000) // ({n} * 2000))"
+    return (f"(CASE WHEN {s} < 0 THEN '-' ELSE '' END || CAST({q} // 1000000 AS VARCHAR) || '.' || "
+            f"lpad(CAST({q} % 1000000 AS VARCHAR), 6, '0'))")
+
+
+DESCRIBE_RESULTS_SQL = f"""WITH {TYPED_CTE},
+u AS (
+  SELECT record_ts, isfinite(x) AND isfinite(y) AS is_point,
+         CASE WHEN isfinite(x) AND isfinite(y) THEN CAST(round(x * 1000000000) AS HUGEINT) END AS xn,
+         CASE WHEN isfinite(x) AND isfinite(y) THEN CAST(round(y * 1000000000) AS HUGEINT) END AS yn
+  FROM typed
+),
+m AS (
+  SELECT 'window' AS kind, {window_start('record_ts', HALF_HOUR_US)} AS window_start,
+         {window_end('record_ts', HALF_HOUR_US)} AS window_end,
+         count(*) FILTER (WHERE is_point) AS n, sum(xn) AS sx, sum(yn) AS sy
+  FROM u GROUP BY ALL
+  UNION ALL
+  SELECT 'overall', NULL, NULL, count(*) FILTER (WHERE is_point), sum(xn), sum(yn) FROM u
+)
+SELECT kind, window_start, window_end,
+       CASE WHEN n = 0 THEN 'No coordinates in the window'
+            ELSE 'Average: (' || {_mean_text_sql('sx', 'n')} || ', ' || {_mean_text_sql('sy', 'n')} || ')' END AS text
+FROM m"""

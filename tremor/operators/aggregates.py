@@ -136,3 +136,26 @@ def window_distinct_events(typed: DataFrame, time_col: str = "record_ts", size:
     out = tumbling_aggregate(with_id, [], time_col, size,
                              [F.count(F.lit(1)).alias("n_records"), distinct.alias("n_events")])
     return out.select("window_start", "window_end", "n_records", "n_events")
+
+
+def describe_means(typed: DataFrame, time_col: str = "record_ts", size: str | int = "30 minutes") -> DataFrame:
+    """Readable text for each window's mean and for the overall mean.
+
+    Every window with a decodable record gets a row (``kind = window``), plus one
+    ``overall`` row with null bounds. Means are over located points only and are
+    printed with exactly six decimals; a window without points says so.
+    """
+    from tremor.functions.text import mean_six_decimals, nano_units
+    point = (F.abs("x") < F.lit(float("inf"))) & (F.abs("y") < F.lit(float("inf")))
+    aggs = [F.count(F.when(point, 1)).alias("n"),
+            F.sum(F.when(point, nano_units(F.col("x")))).alias("sx"),
+            F.sum(F.when(point, nano_units(F.col("y")))).alias("sy")]
+    text = F.when(F.col("n") == 0, F.lit("No coordinates in the window")).otherwise(
+        F.concat(F.lit("Average: ("), mean_six_decimals(F.col("sx"), F.col("n")), F.lit(", "),
+                 mean_six_decimals(F.col("sy"), F.col("n")), F.lit(")")))
+    per_window = tumbling_aggregate(typed, [], time_col, size, aggs).select(
+        F.lit("window").alias("kind"), "window_start", "window_end", text.alias("text"))
+    overall = typed.agg(*aggs).select(
+        F.lit("overall").alias("kind"), F.lit(None).cast("timestamp").alias("window_start"),
+        F.lit(None).cast("timestamp").alias("window_end"), text.alias("text"))
+    return per_window.unionByName(overall)

@@ -68,3 +68,26 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tremor`` importable in Python workers (for pandas UDFs), once per application.
+
+    Zips the installed package and adds it with ``addPyFile``, as ``--py-files``
+    would. Nothing is done when workers can already import it from the environment.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    import tremor
+    pkg_dir = os.path.dirname(os.path.abspath(tremor.__file__))
+    out_dir = tempfile.mkdtemp(prefix="tremor-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out_dir, "tremor"), "zip", os.path.dirname(pkg_dir), "tremor")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
