@@ -68,11 +68,15 @@ def type_events(log: DataFrame, dedupe: bool = True) -> DataFrame:
     ``x`` and ``y`` are the first two coordinates (longitude, latitude).
     """
     records = as_text_records(log)
-    parsed = records.select("topic", "partition", "offset", "record_ts",
-                            parse_object(F.col("value")).alias("v")).where(F.col("v").isNotNull())
-    typed = parsed.select("topic", "partition", "offset", "record_ts", *typed_fields(F.col("v")))
+    parsed = records.select("topic", "partition", "offset", "record_ts", parse_object(F.col("value")).alias("v"))
+    # The decodable flag is filtered after de-duplication: a filter on the parse
+    # itself would be pushed below the projection and parse every value twice.
+    typed = parsed.select("topic", "partition", "offset", "record_ts", *typed_fields(F.col("v")),
+                          F.col("v").isNotNull().alias("_decodable"))
     typed = typed.withColumn("x", F.get("coordinates", 0)).withColumn("y", F.get("coordinates", 1))
-    return distinct_records(typed) if dedupe else typed
+    if dedupe:
+        typed = distinct_records(typed)
+    return typed.where(F.col("_decodable")).drop("_decodable")
 
 
 def decode_events_as_text(log: DataFrame) -> DataFrame:
