@@ -1,0 +1,119 @@
+"""Streaming means over high-overlap sliding windows with per-key pane state.
+
+Spark's ``window`` would copy each record into 2,880 windows for a 240-minute
+window sliding by 5 seconds, and keep that many state rows per record. Here each
+key keeps, as ``applyInPandasWithState`` state, one aggregate (count, sum x,
+sum y) per slide-sized pane and per micro-batch that delivered it, for panes
+still inside an open window: at most one window length of panes.
+
+The clock is Spark's watermark on record time with the delay set to the window
+size, so Spark itself filters only records whose windows have all closed; with
+``W`` that (delayed) watermark, windows number up to ``floor(W / slide)`` are
+closed. A record read in a batch contributes only to windows still open when it
+was read; windows are emitted once, as maximal runs, when they close (at a data
+call or an event-time timeout) and expanded into single windows by Spark.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
+
+from tremor.functions.windows import duration_us, pane_index
+
+STATE_SCHEMA = ("emitted long, pane array<long>, first_window array<long>, cnt array<long>, "
+                "sx array<double>, sy array<double>")
+OUTPUT_SCHEMA = ("key string, kind string, first_index long, last_index long, n long, "
+                 "sum_x double, sum_y double")
+
+
+def _runs(pane: np.ndarray, first_window: np.ndarray, cnt: np.ndarray, sx: np.ndarray, sy: np.ndarray,
+          k: int, lo: int, hi: int) -> list[tuple]:
+    """Runs of windows in [lo, hi] with equal contents; a pane group enters at
+    max(pane - k + 1, first_window) and leaves at pane + 1."""
+    enter = np.maximum(pane - k + 1, np.maximum(first_window, lo))
+    leave = pane + 1
+    live = enter <= np.minimum(pane, hi)
+    if not live.any():
+        return []
+    enter, leave, cnt, sx, sy = enter[live], leave[live], cnt[live], sx[live], sy[live]
+    bps = np.unique(np.concatenate([enter, leave[leave <= hi]]))
+    bps = bps[(bps >= lo) & (bps <= hi)]
+    ends = np.append(bps[1:] - 1, hi)
+    out = []
+    for start in range(0, len(bps), 1024):
+        b = bps[start:start + 1024, None]
+        member = (enter[None, :] <= b) & (b < leave[None, :])
+        n = member.astype(np.int64) @ cnt
+        mx = member.astype(np.float64) @ sx
+        my = member.astype(np.float64) @ sy
+        for i in np.nonzero(n > 0)[0]:
+            out.append((int(b[i, 0]), int(ends[start + i]), int(n[i]), float(mx[i]), float(my[i])))
+    return out
+
+
+def _advance(k: int, slide_ms: int):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        wm_ms = state.getCurrentWatermarkMs()
+        closed = (wm_ms * 1000) // (slide_ms * 1000)  # windows up to this number have closed
+        if state.exists:
+            emitted, pane, first_window, cnt, sx, sy = state.get
+            pane, first_window = np.array(pane, np.int64), np.array(first_window, np.int64)
+            cnt, sx, sy = np.array(cnt, np.int64), np.array(sx, float), np.array(sy, float)
+        else:
+            emitted = None
+            pane = first_window = cnt = np.zeros(0, np.int64)
+            sx = sy = np.zeros(0, float)
+        dropped = 0
+        if not state.hasTimedOut:
+            new = pd.concat(list(batches), ignore_index=True)
+            if len(new):
+                g = new.groupby("pane").agg(cnt=("x", "size"), sx=("x", "sum"), sy=("y", "sum")).reset_index()
+                gp = g["pane"].to_numpy(np.int64)
+                fw = np.full(len(gp), closed + 1, np.int64)
+                useful = np.maximum(gp - k + 1, fw) <= gp
+                dropped = int(g["cnt"].to_numpy()[~useful].sum())
+                pane = np.concatenate([pane, gp[useful]])
+                first_window = np.concatenate([first_window, fw[useful]])
+                cnt = np.concatenate([cnt, g["cnt"].to_numpy(np.int64)[useful]])
+                sx = np.concatenate([sx, g["sx"].to_numpy(float)[useful]])
+                sy = np.concatenate([sy, g["sy"].to_numpy(float)[useful]])
+        lo = (emitted + 1) if emitted is not None else int(np.min(np.maximum(pane - k + 1, first_window))) \
+            if len(pane) else closed + 1
+        rows = []
+        if len(pane) and lo <= closed:
+            rows = _runs(pane, first_window, cnt, sx, sy, k, lo, closed)
+        emitted = max(emitted if emitted is not None else closed, closed)
+        keep = pane > emitted
+        pane, first_window, cnt, sx, sy = pane[keep], first_window[keep], cnt[keep], sx[keep], sy[keep]
+        if len(pane):
+            state.update((int(emitted), pane.tolist(), first_window.tolist(), cnt.tolist(), sx.tolist(),
+                          sy.tolist()))
+            nxt = int(np.min(np.maximum(np.maximum(pane - k + 1, first_window), emitted + 1)))
+            state.setTimeoutTimestamp(nxt * slide_ms - 1)
+        else:
+            state.remove()
+        out = [(key[0], "run", a, b, n, x, y) for a, b, n, x, y in rows]
+        if dropped:
+            out.append((key[0], "late", None, None, dropped, None, None))
+        if out:
+            yield pd.DataFrame(out, columns=["key", "kind", "first_index", "last_index", "n", "sum_x", "sum_y"])
+    return step
+
+
+def sliding_mean_runs_stream(points: DataFrame, key: str, time_col: str, size: str, slide: str) -> DataFrame:
+    """Runs of closed windows per key (``kind = run``) and counts of records that came too late
+    for every one of their windows (``kind = late``), from a de-duplicated stream of points."""
+    from tremor.session import ship_package
+    ship_package(points.sparkSession)
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    k = size_us // slide_us
+    rows = points.select(F.col(key).alias("key"), pane_index(F.col(time_col), slide_us).alias("pane"), "x", "y",
+                         time_col)
+    return rows.groupBy("key").applyInPandasWithState(
+        _advance(k, slide_us // 1000), OUTPUT_SCHEMA, STATE_SCHEMA, "append", "EventTimeTimeout")
