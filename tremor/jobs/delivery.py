@@ -24,10 +24,14 @@ def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 _POSITIONS_CTE = """
+ranked_commits AS (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                               ORDER BY committed_at DESC, committed_offset DESC NULLS LAST) AS rn
+  FROM consumer_offsets
+),
 positions AS (
-  SELECT group_id, topic, "partition",
-         coalesce(arg_max(committed_offset, (committed_at, coalesce(committed_offset, -1))), 0) AS position
-  FROM consumer_offsets GROUP BY ALL
+  SELECT group_id, topic, "partition", coalesce(committed_offset, 0) AS position
+  FROM ranked_commits WHERE rn = 1
 )"""
 
 CONSUMER_LAG_SQL = f"""WITH {_POSITIONS_CTE},
