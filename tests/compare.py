@@ -71,3 +71,39 @@ def assert_same_rows(spark_df, sql: str, base_dir: str, rel: float = 1e-9):
     want.sort(key=_sort_key)
     bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
+
+
+def assert_same_rows_large(spark_df, sql: str, base_dir: str, scratch: str, float_cols=(), rel: float = 1e-9):
+    """Like ``assert_same_rows`` for outputs too large to collect: both sides meet inside DuckDB."""
+    spark_df.write.mode("overwrite").parquet(scratch)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(base_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    con.execute(f"CREATE VIEW got AS SELECT * FROM read_parquet('{scratch}/*.parquet')")
+    con.execute(f"CREATE TABLE want AS {sql}")
+    cols = spark_df.columns
+    keys = [c for c in cols if c not in float_cols]
+    n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM want").fetchone()[0]
+    assert n_got == n_want, (n_got, n_want)
+    key_list = ", ".join(f'"{c}"' for c in keys)
+    missing = con.execute(f"SELECT count(*) FROM (SELECT {key_list} FROM want EXCEPT ALL SELECT {key_list} FROM got)").fetchone()[0]
+    assert missing == 0, f"{missing} rows differ"
+    if float_cols:
+        on = " AND ".join(f'g."{c}" IS NOT DISTINCT FROM w."{c}"' for c in keys)
+        cond = " OR ".join(f'abs(g."{c}" - w."{c}") > {rel} * greatest(1, abs(w."{c}"))' for c in float_cols)
+        bad = con.execute(f"SELECT count(*) FROM got g JOIN want w ON {on} WHERE {cond}").fetchone()[0]
+        assert bad == 0, f"{bad} rows with different values"

@@ -102,18 +102,26 @@ def describe(validated: DataFrame, id_col: str = "msg_id") -> DataFrame:
     """
     v = F.col("v")
 
-    def shown(path: str) -> Column:
-        f = jv.field(v, path)
+    def as_python_text(f: Column) -> Column:
+        # How a value parsed from JSON prints in Python: integers as written, other
+        # numbers as the shortest float form (20.0 stays 20.0), booleans capitalised.
+        k = jv.kind(f)
         text = F.try_variant_get(f, "$", "string")
-        return F.when(f.isNull() | F.is_variant_null(f), F.lit("None")).otherwise(text)
+        return (F.when(f.isNull() | (k == F.lit("VOID")), F.lit("None"))
+                 .when(k.rlike("^(TINYINT|SMALLINT|INT|BIGINT)$"), text)
+                 .when(k.rlike(jv.NUMERIC_KIND), F.try_variant_get(f, "$", "double").cast("string"))
+                 .when(k == F.lit("BOOLEAN"), F.initcap(text))
+                 .otherwise(text))
+
+    def shown(path: str) -> Column:
+        return as_python_text(jv.field(v, path))
 
     def padded(path: str) -> Column:
         s = shown(path)
         return F.when(F.length(s) >= 7, s).otherwise(F.rpad(s, 7, " "))
 
     coords = jv.field(v, "$.data.geometry.coordinates")
-    items = F.transform(F.try_variant_get(coords, "$", "array<variant>"),
-                        lambda e: F.coalesce(F.try_variant_get(e, "$", "string"), F.lit("None")))
+    items = F.transform(F.try_variant_get(coords, "$", "array<variant>"), as_python_text)
     coords_text = (F.when(coords.isNull() | F.is_variant_null(coords), F.lit("None"))
                     .otherwise(F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]"))))
     a, h = padded("$.action"), padded("$.data.properties.auth")
