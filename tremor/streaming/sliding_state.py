@@ -9,9 +9,10 @@ still inside an open window: at most one window length of panes.
 The clock is Spark's watermark on record time with the delay set to the window
 size, so Spark itself filters only records whose windows have all closed; with
 ``W`` that (delayed) watermark, windows number up to ``floor(W / slide)`` are
-closed. A record read in a batch contributes only to windows still open when it
-was read; windows are emitted once, as maximal runs, when they close (at a data
-call or an event-time timeout) and expanded into single windows by Spark.
+closed. A record contributes to every window of its key not yet emitted (a key
+without state: to windows still open); windows are emitted once, as maximal runs,
+when they close (at a data call or an event-time timeout) and expanded into single
+windows by Spark.
 """
 
 from __future__ import annotations
@@ -75,7 +76,9 @@ def _advance(k: int, slide_ms: int):
             if len(new):
                 g = new.groupby("pane").agg(cnt=("x", "size"), sx=("x", "sum"), sy=("y", "sum")).reset_index()
                 gp = g["pane"].to_numpy(np.int64)
-                fw = np.full(len(gp), closed + 1, np.int64)
+                # Like Spark's own window operators, a record still counts for windows
+                # this key has not emitted yet; a key without state only gets open windows.
+                fw = np.full(len(gp), (emitted + 1) if emitted is not None else closed + 1, np.int64)
                 useful = np.maximum(gp - k + 1, fw) <= gp
                 dropped = int(g["cnt"].to_numpy()[~useful].sum())
                 pane = np.concatenate([pane, gp[useful]])
