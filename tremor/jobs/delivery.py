@@ -114,8 +114,8 @@ SELECT topic, "partition", "offset", first_time, watermark_ts,
 FROM marked WHERE first_time < watermark_ts"""
 
 
-def late_window_means(log: DataFrame) -> DataFrame:
-    """30-minute means over all points of every window holding a late point, with the late count."""
+def window_means_with_late(log: DataFrame) -> DataFrame:
+    """30-minute means over all points of every window, with the number of late points in each."""
     records = ev.distinct_records(ev.as_text_records(log))
     late = lt.late_rows(records, "record_ts", "record_ts").select("topic", "partition", "offset",
                                                                   F.lit(1).alias("_late"))
@@ -123,22 +123,36 @@ def late_window_means(log: DataFrame) -> DataFrame:
     out = agg.tumbling_aggregate(pts, [], "record_ts", "30 minutes", [
         F.count(F.lit(1)).alias("n"), F.count("_late").alias("late_n"),
         F.avg("x").alias("avg_x"), F.avg("y").alias("avg_y")])
-    return out.where(F.col("late_n") > 0).select("window_start", "window_end", "n", "late_n", "avg_x", "avg_y")
+    return out.select("window_start", "window_end", "n", "late_n", "avg_x", "avg_y")
 
 
-def overwrite_windows(rows: DataFrame, table_path: str) -> None:
-    """Replace the rows of the given windows in a result table partitioned by window, leaving others intact."""
-    keyed = rows.withColumn("window_key", F.unix_micros("window_start"))
-    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("window_key").parquet(table_path))
+def overwrite_days(rows: DataFrame, table_path: str) -> None:
+    """Replace the days present in ``rows`` in a result table partitioned by UTC window date.
+
+    Only those date partitions are rewritten (dynamic partition overwrite); a day is
+    the unit so the table keeps a few dozen files a month instead of one per window.
+    """
+    from tremor.functions.times import utc_date
+    dated = rows.withColumn("window_date", utc_date(F.col("window_start")))
+    (dated.repartition("window_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("window_date").parquet(table_path))
 
 
 def repair_late_windows(spark: SparkSession, base_dir: str, result_table: str | None = None) -> DataFrame:
-    """Recompute from a full replay the 30-minute means of windows holding late records, and overwrite them."""
+    """Recompute from a full replay the 30-minute means of windows holding late records.
+
+    The days holding such windows are rewritten in the result table from the replay
+    (every window of those days, so the day partitions stay complete); the windows
+    with late points are returned.
+    """
     table = result_table or f"{new_work_dir(spark, 'window-means')}/results"
-    repaired = late_window_means(read_event_log(spark, base_dir))
-    overwrite_windows(repaired, table)
-    return spark.read.parquet(table).select("window_start", "window_end", "n", "late_n", "avg_x", "avg_y")
+    means = window_means_with_late(read_event_log(spark, base_dir))
+    from tremor.functions.times import utc_date
+    affected = means.where(F.col("late_n") > 0).select(utc_date(F.col("window_start")).alias("_day")).distinct()
+    days = means.join(affected, utc_date(F.col("window_start")) == F.col("_day"), "left_semi")
+    overwrite_days(days, table)
+    return (spark.read.parquet(table).where(F.col("late_n") > 0)
+                 .select("window_start", "window_end", "n", "late_n", "avg_x", "avg_y"))
 
 
 REPAIR_LATE_WINDOWS_SQL = f"""WITH {TYPED_CTE},

@@ -24,18 +24,23 @@ def read_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "feed_messages")
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, schema,
+def stream_files(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of one landed table; new files under it become new micro-batches."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A streaming read of the Parquet files landed in ``source_dir`` (optionally only names
+    matching ``glob``); files arriving later become new micro-batches, oldest first."""
+    reader = spark.readStream.schema(schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(source_dir)
 
 
-def stream_event_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_table(spark, base_dir, "event_log", LOG_RECORD_SCHEMA)
+def stream_event_log(spark: SparkSession, source_dir: str, glob: str | None = "event_log.parquet",
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_files(spark, source_dir, LOG_RECORD_SCHEMA, glob, max_files_per_trigger)
 
 
-def stream_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_table(spark, base_dir, "feed_messages", FEED_MESSAGE_SCHEMA)
+def stream_feed_messages(spark: SparkSession, source_dir: str, glob: str | None = "feed_messages.parquet",
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_files(spark, source_dir, FEED_MESSAGE_SCHEMA, glob, max_files_per_trigger)

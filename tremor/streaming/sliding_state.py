@@ -1,10 +1,12 @@
 """Streaming means over high-overlap sliding windows with per-key pane state.
 
 Spark's ``window`` would copy each record into 2,880 windows for a 240-minute
-window sliding by 5 seconds, and keep that many state rows per record. Here each
-key keeps, as ``applyInPandasWithState`` state, one aggregate (count, sum x,
-sum y) per slide-sized pane and per micro-batch that delivered it, for panes
-still inside an open window: at most one window length of panes.
+window sliding by 5 seconds, and keep that many state rows per record. Here
+state holds, per key, one aggregate (count, sum x, sum y) per slide-sized pane
+and per micro-batch that delivered it, for panes still inside an open window: at
+most one window length of panes per key. Keys are grouped into a fixed number of
+hash buckets for ``applyInPandasWithState``, so the number of Python calls does
+not grow with the number of earthquakes.
 
 The clock is Spark's watermark on record time with the delay set to the window
 size, so Spark itself filters only records whose windows have all closed; with
@@ -27,12 +29,10 @@ from pyspark.sql.streaming.state import GroupState
 
 from tremor.functions.windows import duration_us, pane_index
 
-STATE_SCHEMA = ("emitted long, pane array<long>, first_window array<long>, cnt array<long>, "
+STATE_SCHEMA = ("emitted long, ids array<string>, pane array<long>, first_window array<long>, cnt array<long>, "
                 "sx array<double>, sy array<double>")
 OUTPUT_SCHEMA = ("key string, kind string, first_index long, last_index long, n long, "
                  "sum_x double, sum_y double")
-
-
 def _runs(pane: np.ndarray, first_window: np.ndarray, cnt: np.ndarray, sx: np.ndarray, sy: np.ndarray,
           k: int, lo: int, hi: int) -> list[tuple]:
     """Runs of windows in [lo, hi] with equal contents; a pane group enters at
@@ -58,65 +58,87 @@ def _runs(pane: np.ndarray, first_window: np.ndarray, cnt: np.ndarray, sx: np.nd
     return out
 
 
+def _pane_totals(keys: np.ndarray, pane: np.ndarray, x: np.ndarray, y: np.ndarray):
+    """Count, sum x and sum y per (key, pane), with numpy only."""
+    codes, uniq = pd.factorize(keys)
+    span = int(pane.max() - pane.min()) + 1
+    combined = codes.astype(np.int64) * span + (pane - pane.min())
+    groups, inverse = np.unique(combined, return_inverse=True)
+    cnt = np.bincount(inverse).astype(np.int64)
+    sx, sy = np.bincount(inverse, weights=x), np.bincount(inverse, weights=y)
+    return uniq[groups // span].astype(object), groups % span + pane.min(), cnt, sx, sy
+
+
 def _advance(k: int, slide_ms: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def step(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         wm_ms = state.getCurrentWatermarkMs()
         closed = (wm_ms * 1000) // (slide_ms * 1000)  # windows up to this number have closed
         if state.exists:
-            emitted, pane, first_window, cnt, sx, sy = state.get
-            pane, first_window = np.array(pane, np.int64), np.array(first_window, np.int64)
-            cnt, sx, sy = np.array(cnt, np.int64), np.array(sx, float), np.array(sy, float)
+            saved = state.get
+            emitted = saved[0]
+            ids = np.array(saved[1], dtype=object)
+            pane, first_window, cnt = (np.array(v, np.int64) for v in saved[2:5])
+            sx, sy = np.array(saved[5], float), np.array(saved[6], float)
         else:
             emitted = None
+            ids = np.zeros(0, object)
             pane = first_window = cnt = np.zeros(0, np.int64)
             sx = sy = np.zeros(0, float)
-        dropped = 0
+        # Windows this bucket has emitted are final; a record still counts for any later one.
+        lower = (emitted + 1) if emitted is not None else closed + 1
+        out = []
         if not state.hasTimedOut:
             new = pd.concat(list(batches), ignore_index=True)
             if len(new):
-                g = new.groupby("pane").agg(cnt=("x", "size"), sx=("x", "sum"), sy=("y", "sum")).reset_index()
-                gp = g["pane"].to_numpy(np.int64)
-                # Like Spark's own window operators, a record still counts for windows
-                # this key has not emitted yet; a key without state only gets open windows.
-                fw = np.full(len(gp), (emitted + 1) if emitted is not None else closed + 1, np.int64)
-                useful = np.maximum(gp - k + 1, fw) <= gp
-                dropped = int(g["cnt"].to_numpy()[~useful].sum())
-                pane = np.concatenate([pane, gp[useful]])
-                first_window = np.concatenate([first_window, fw[useful]])
-                cnt = np.concatenate([cnt, g["cnt"].to_numpy(np.int64)[useful]])
-                sx = np.concatenate([sx, g["sx"].to_numpy(float)[useful]])
-                sy = np.concatenate([sy, g["sy"].to_numpy(float)[useful]])
-        lo = (emitted + 1) if emitted is not None else int(np.min(np.maximum(pane - k + 1, first_window))) \
-            if len(pane) else closed + 1
-        rows = []
-        if len(pane) and lo <= closed:
-            rows = _runs(pane, first_window, cnt, sx, sy, k, lo, closed)
-        emitted = max(emitted if emitted is not None else closed, closed)
+                nk, npn, nc, nx, ny = _pane_totals(new["key"].to_numpy(object), new["pane"].to_numpy(np.int64),
+                                                   new["x"].to_numpy(float), new["y"].to_numpy(float))
+                useful = np.maximum(npn - k + 1, lower) <= npn
+                if not useful.all():
+                    late = pd.Series(nc[~useful]).groupby(nk[~useful]).sum()
+                    out += [(eid, "late", None, None, int(n), None, None) for eid, n in late.items()]
+                ids = np.concatenate([ids, nk[useful]])
+                pane = np.concatenate([pane, npn[useful]])
+                first_window = np.concatenate([first_window, np.full(int(useful.sum()), lower, np.int64)])
+                cnt = np.concatenate([cnt, nc[useful]])
+                sx, sy = np.concatenate([sx, nx[useful]]), np.concatenate([sy, ny[useful]])
+        if len(pane):
+            enter = np.maximum(pane - k + 1, first_window)
+            lo = (emitted + 1) if emitted is not None else int(enter.min())
+            if lo <= closed:
+                codes, uniq = pd.factorize(ids)
+                order = np.argsort(codes, kind="stable")
+                bounds = np.flatnonzero(np.diff(codes[order])) + 1
+                for seg in np.split(order, bounds):
+                    for a, b, n, x, y in _runs(pane[seg], first_window[seg], cnt[seg], sx[seg], sy[seg], k, lo, closed):
+                        out.append((ids[seg[0]], "run", a, b, n, x, y))
+        emitted = closed if emitted is None else max(emitted, closed)
         keep = pane > emitted
-        pane, first_window, cnt, sx, sy = pane[keep], first_window[keep], cnt[keep], sx[keep], sy[keep]
+        ids, pane, first_window, cnt, sx, sy = ids[keep], pane[keep], first_window[keep], cnt[keep], sx[keep], sy[keep]
         if len(pane):
-            state.update((int(emitted), pane.tolist(), first_window.tolist(), cnt.tolist(), sx.tolist(),
-                          sy.tolist()))
-            nxt = int(np.min(np.maximum(np.maximum(pane - k + 1, first_window), emitted + 1)))
-            state.setTimeoutTimestamp(nxt * slide_ms - 1)
+            state.update((int(emitted), ids.tolist(), pane.tolist(), first_window.tolist(), cnt.tolist(),
+                          sx.tolist(), sy.tolist()))
+            enter = np.maximum(pane - k + 1, first_window)
+            state.setTimeoutTimestamp(int(np.maximum(enter, emitted + 1).min()) * slide_ms - 1)
         else:
             state.remove()
-        out = [(key[0], "run", a, b, n, x, y) for a, b, n, x, y in rows]
-        if dropped:
-            out.append((key[0], "late", None, None, dropped, None, None))
         if out:
             yield pd.DataFrame(out, columns=["key", "kind", "first_index", "last_index", "n", "sum_x", "sum_y"])
     return step
 
 
-def sliding_mean_runs_stream(points: DataFrame, key: str, time_col: str, size: str, slide: str) -> DataFrame:
+def sliding_mean_runs_stream(points: DataFrame, key: str, time_col: str, size: str, slide: str,
+                             state_buckets: int = 256) -> DataFrame:
     """Runs of closed windows per key (``kind = run``) and counts of records that came too late
-    for every one of their windows (``kind = late``), from a de-duplicated stream of points."""
+    for every one of their windows (``kind = late``), from a de-duplicated stream of points.
+
+    State is kept per hash bucket of the key, so one Python call serves many keys;
+    ``state_buckets`` is part of the checkpoint and must not change between restarts.
+    """
     from tremor.session import ship_package
     ship_package(points.sparkSession)
     size_us, slide_us = duration_us(size), duration_us(slide)
     k = size_us // slide_us
-    rows = points.select(F.col(key).alias("key"), pane_index(F.col(time_col), slide_us).alias("pane"), "x", "y",
-                         time_col)
-    return rows.groupBy("key").applyInPandasWithState(
+    rows = points.select(F.pmod(F.xxhash64(key), F.lit(state_buckets)).alias("bucket"), F.col(key).alias("key"),
+                         pane_index(F.col(time_col), slide_us).alias("pane"), "x", "y", time_col)
+    return rows.groupBy("bucket").applyInPandasWithState(
         _advance(k, slide_us // 1000), OUTPUT_SCHEMA, STATE_SCHEMA, "append", "EventTimeTimeout")
