@@ -40,7 +40,7 @@ def test_segmented_previous_equals_plain_lag(spark, sf0001):
     split = segmented_previous(pts, "id", order, "record_ts", ["x"], bucket="10 minutes")
     a = plain.select("topic", "partition", "offset", "p")
     b = split.select("topic", "partition", "offset", F.col("prev.x").alias("p"))
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
 
 
 def test_small_offset_chunks_give_the_same_lateness(spark, odd_dir):

@@ -27,7 +27,8 @@ def test_count_windows_5ms_by_2ms(spark):
     log = log_frame(spark, [(0, i, at(ms=t), flat_event("q", 1.0, 1.0, action="create")) for i, t in
                             enumerate([0, 1, 4, 5])])
     out = agg.window_counts(ev.type_events(log), ["action"], "record_ts", "5 milliseconds", "2 milliseconds")
-    got = sorted((int((r["window_start"] - at()).total_seconds() * 1000), r["n"]) for r in out.collect())
+    got = sorted((int((r["window_start"] - at().replace(tzinfo=None)).total_seconds() * 1000), r["n"])
+                 for r in out.collect())
     assert got == [(-4, 1), (-2, 2), (0, 3), (2, 2), (4, 2)]
 
 
@@ -79,7 +80,8 @@ def test_runs_do_not_depend_on_block_size(spark, sf0001):
     a = sliding_runs(pts, "id", "record_ts", "240 minutes", "5 seconds", ["x"])
     b = sliding_runs(pts, "id", "record_ts", "240 minutes", "5 seconds", ["x"], block_windows=97)
     cols = ["id", "first_index", "last_index", "n"]
-    assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0 and a.count() == b.count()
+    rows_a = sorted(map(tuple, a.select(*cols).collect()), key=repr)
+    assert rows_a == sorted(map(tuple, b.select(*cols).collect()), key=repr) and len(rows_a) > 0
 
 
 def test_runs_match_reference(spark, odd_dir):
