@@ -146,7 +146,8 @@ def repair_late_windows(spark: SparkSession, base_dir: str, result_table: str |
     with late points are returned.
     """
     table = result_table or f"{new_work_dir(spark, 'window-means')}/results"
-    means = window_means_with_late(read_event_log(spark, base_dir))
+    # One row per window: small enough to keep for the two uses below.
+    means = window_means_with_late(read_event_log(spark, base_dir)).persist()
     from tremor.functions.times import utc_date
     affected = means.where(F.col("late_n") > 0).select(utc_date(F.col("window_start")).alias("_day")).distinct()
     days = means.join(affected, utc_date(F.col("window_start")) == F.col("_day"), "left_semi")

@@ -153,9 +153,10 @@ def describe_means(typed: DataFrame, time_col: str = "record_ts", size: str | in
     text = F.when(F.col("n") == 0, F.lit("No coordinates in the window")).otherwise(
         F.concat(F.lit("Average: ("), mean_six_decimals(F.col("sx"), F.col("n")), F.lit(", "),
                  mean_six_decimals(F.col("sy"), F.col("n")), F.lit(")")))
-    per_window = tumbling_aggregate(typed, [], time_col, size, aggs).select(
-        F.lit("window").alias("kind"), "window_start", "window_end", text.alias("text"))
-    overall = typed.agg(*aggs).select(
-        F.lit("overall").alias("kind"), F.lit(None).cast("timestamp").alias("window_start"),
-        F.lit(None).cast("timestamp").alias("window_end"), text.alias("text"))
+    # One pass over the events: the overall row sums the (small, exact) per-window sums.
+    sums = tumbling_aggregate(typed, [], time_col, size, aggs).persist()
+    per_window = sums.select(F.lit("window").alias("kind"), "window_start", "window_end", text.alias("text"))
+    total = sums.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"))
+    overall = total.select(F.lit("overall").alias("kind"), F.lit(None).cast("timestamp").alias("window_start"),
+                           F.lit(None).cast("timestamp").alias("window_end"), text.alias("text"))
     return per_window.unionByName(overall)

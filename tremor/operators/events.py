@@ -28,6 +28,9 @@ def distinct_records(records: DataFrame) -> DataFrame:
     record), so any one of them represents the record. Redeliveries (the same
     message at a new offset) are distinct records and are kept.
 
+    ``dropDuplicates`` on the three key columns (rather than ``distinct`` on the
+    whole row) lets column pruning drop every decoded field a job does not use.
+
     On a stream the record timestamp joins the key: copies share it, and with a
     watermark on ``record_ts`` Spark can then drop the dedup state of old records.
     """

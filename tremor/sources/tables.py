@@ -15,9 +15,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition a scan by ``keys`` when it yields fewer splits than the cluster has cores.
+
+    Decoding JSON is CPU-bound; a scan of a few row groups would leave most cores
+    idle. Such an input is small by construction (a few row groups), so the shuffle
+    is cheap, and partitioning by the record key lets the later de-duplication on
+    the same key run without another exchange. Large inputs are left as scanned.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 def read_event_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The keyed event topic landed as Parquet with the columns of Spark's Kafka source."""
-    return read_table(spark, base_dir, "event_log")
+    return spread_small_input(read_table(spark, base_dir, "event_log"), ["topic", "partition", "offset"])
 
 
 def read_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
