@@ -70,3 +70,10 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = plan_text(la.window_centroid(spark, sf0001))
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint,timestamp:timestamp>" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_spread_scan_is_reused_by_deduplication(spark, sf0001):
+    plan = plan_text(la.type_events(spark, sf0001), "simple")
+    # Either the scan was spread by the record key (one exchange, reused by the
+    # de-duplication) or it already had enough splits (one exchange for the de-duplication).
+    assert plan.count("Exchange hashpartitioning") == 1

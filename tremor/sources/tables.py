@@ -35,7 +35,8 @@ def read_event_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "feed_messages")
+    """Raw feed messages as received: ``msg_id``, ``received_at``, ``payload``."""
+    return spread_small_input(read_table(spark, base_dir, "feed_messages"), ["msg_id"])
 
 
 def stream_files(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
