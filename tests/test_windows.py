@@ -14,7 +14,8 @@ from tremor.plans.sliding import sliding_runs
 
 LOG_QUERIES = ["mean_coordinates", "mean_coordinates_by_action", "mean_coordinates_by_event", "window_centroid",
                "window_epicenter", "window_epicenter_origin_time", "window_median_center", "window_distinct_events",
-               "window_count_job", "window_counts_15min", "tumbling_counts_30min", "describe_results"]
+               "window_count_job", "window_counts_15min", "tumbling_counts_30min", "describe_results",
+               "window_epicenter_wrapped"]
 
 
 @pytest.mark.parametrize("name", LOG_QUERIES)
@@ -101,3 +102,10 @@ def test_result_records_roundtrip(spark, sf0001):
 
 def test_sliding_counts_2min(spark, sf0001):
     assert_same_rows(la.window_counts_2min(spark, sf0001), la.WINDOW_COUNTS_2MIN_SQL, sf0001)
+
+
+def test_wrapped_longitude_crosses_the_antimeridian(spark):
+    log = log_frame(spark, [(0, 0, at(1), flat_event("c", 179.0, 10.0, mag=1.0)),
+                            (0, 1, at(2), flat_event("d", -179.0, 20.0, mag=1.0))])
+    row = agg.window_epicenter_wrapped(ev.points(ev.type_events(log))).first()
+    assert abs(abs(row["epicenter_x"]) - 180.0) < 1e-9 and row["epicenter_y"] == 15.0

@@ -219,3 +219,19 @@ SELECT kind, window_start, window_end,
        CASE WHEN n = 0 THEN 'No coordinates in the window'
             ELSE 'Average: (' || {_mean_text_sql('sx', 'n')} || ', ' || {_mean_text_sql('sy', 'n')} || ')' END AS text
 FROM m"""
+
+
+def window_epicenter_wrapped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Magnitude-weighted epicenter per 30-minute window with longitudes averaged on the circle,
+    so a cluster of quakes straddling longitude 180 is placed near 180, not near 0."""
+    return agg.window_epicenter_wrapped(log_points(spark, base_dir))
+
+
+WINDOW_EPICENTER_WRAPPED_SQL = f"""WITH {TYPED_CTE},
+w AS (SELECT *, CASE WHEN mag > 0 THEN mag END AS wt FROM pts)
+SELECT {window_start('record_ts', HALF_HOUR_US)} AS window_start, {window_end('record_ts', HALF_HOUR_US)} AS window_end,
+       count(*) AS n, coalesce(sum(wt), 0.0) AS weight_sum,
+       CASE WHEN abs(sum(wt * sin(radians(x)))) + abs(sum(wt * cos(radians(x)))) > 0
+            THEN degrees(atan2(sum(wt * sin(radians(x))), sum(wt * cos(radians(x))))) END AS epicenter_x,
+       sum(wt * y) / sum(wt) AS epicenter_y
+FROM w GROUP BY ALL"""

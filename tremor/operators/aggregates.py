@@ -160,3 +160,26 @@ def describe_means(typed: DataFrame, time_col: str = "record_ts", size: str | in
     overall = total.select(F.lit("overall").alias("kind"), F.lit(None).cast("timestamp").alias("window_start"),
                            F.lit(None).cast("timestamp").alias("window_end"), text.alias("text"))
     return per_window.unionByName(overall)
+
+
+def wrapped_epicenter_aggs(weight: str = "mag") -> list[Column]:
+    """Weighted epicenter with the longitude averaged on the circle.
+
+    Longitude is the direction of the weighted sum of unit vectors (atan2 of summed
+    sines and cosines), so 179 and -179 average to 180 rather than 0; latitude stays
+    the weighted planar mean. Null when no positive weight, or when the directions
+    cancel exactly.
+    """
+    w = positive_weight(F.col(weight))
+    rad = F.radians("x")
+    s, c = F.sum(w * F.sin(rad)), F.sum(w * F.cos(rad))
+    lon = F.when((F.abs(s) + F.abs(c)) > 0, F.degrees(F.atan2(s, c)))
+    return [F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(w), F.lit(0.0)).alias("weight_sum"),
+            lon.alias("epicenter_x"), F.try_divide(F.sum(w * F.col("y")), F.sum(w)).alias("epicenter_y")]
+
+
+def window_epicenter_wrapped(pts: DataFrame, weight: str = "mag", time_col: str = "record_ts",
+                             size: str | int = "30 minutes") -> DataFrame:
+    """Per tumbling window, the weighted epicenter with longitudes averaged on the circle."""
+    out = tumbling_aggregate(pts, [], time_col, size, wrapped_epicenter_aggs(weight))
+    return out.select("window_start", "window_end", "n", "weight_sum", "epicenter_x", "epicenter_y")
