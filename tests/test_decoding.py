@@ -53,11 +53,11 @@ def test_typed_plus_corrupt_is_every_record(spark, odd_dir):
     assert ev.type_events(log).count() + ev.corrupt_records(log).count() == distinct
 
 
-def test_type_events_matches_reference(spark, sf0001):
+def test_type_events_matches_duckdb(spark, sf0001):
     assert_same_rows(la.type_events(spark, sf0001), la.TYPE_EVENTS_SQL, sf0001)
 
 
-def test_corrupt_records_match_reference(spark, odd_dir):
+def test_corrupt_records_match_duckdb(spark, odd_dir):
     assert_same_rows(la.corrupt_log_records(spark, odd_dir), la.CORRUPT_LOG_RECORDS_SQL, odd_dir)
 
 

@@ -35,7 +35,7 @@ def test_flat_event_keeps_texts_and_nulls(spark):
     msg = notification(mag=None)
     msg["data"]["geometry"]["coordinates"] = [-84.088, 11.051, -0.0]
     row = nt.flatten(nt.validate(feed_frame(spark, [msg])), ["msg_id"]).first()
-    assert row["key"] == "20241004_0000179" and row["first_time"] == "2024-10-04T16:28:30.0Z"
+    assert row["key"] == "20240105_0000042" and row["first_time"] == "2024-01-05T07:20:03.4Z"
     assert row["mag"] is None and row["depth"] == 20.0
     value = json.loads(row["value"])
     assert list(value) == ["action", "id", "auth", "geometry_type", "coordinates", "first_time", "last_update_time",
@@ -45,10 +45,10 @@ def test_flat_event_keeps_texts_and_nulls(spark):
 
 def test_audit_lines(spark):
     lines = nt.describe(nt.validate(feed_frame(spark, [notification()]))).first()
-    assert lines["agency_line"] == (">>>> create  event from UCR    , unid:20241004_0000179, "
-                                    "T0:2024-10-04T16:28:30.0Z, Mag:3.1, Region: PANAMA-COSTA RICA BORDER REGION")
-    assert lines["catalog_line"] == (">>>> create  event, source_id: 1714196, src_cat: EMSC-RTS, "
-                                     "T0:2024-10-04T16:28:30.0Z, Mag:3.1, Region: PANAMA-COSTA RICA BORDER REGION")
+    assert lines["agency_line"] == (">>>> create  event from ABC    , unid:20240105_0000042, "
+                                    "T0:2024-01-05T07:20:03.4Z, Mag:3.1, Region: NORTHERN TESTING RIDGE")
+    assert lines["catalog_line"] == (">>>> create  event, source_id: 5550123, src_cat: TEST-RT, "
+                                     "T0:2024-01-05T07:20:03.4Z, Mag:3.1, Region: NORTHERN TESTING RIDGE")
     assert lines["geometry_line"] == ">>>> type: Point, coordinates: [-82.876, 9.02, -20.0]"
 
 
@@ -60,12 +60,12 @@ def test_ingest_and_quarantine_partition_the_feed(spark, odd_dir):
     assert both.count() == n and both.distinct().count() == n
 
 
-def test_ingest_matches_reference(spark, odd_dir):
+def test_ingest_matches_duckdb(spark, odd_dir):
     assert_same_rows(feed.ingest_feed(spark, odd_dir), feed.INGEST_FEED_SQL, odd_dir)
     assert_same_rows(feed.rejected_notifications(spark, odd_dir), feed.REJECTED_NOTIFICATIONS_SQL, odd_dir)
 
 
-def test_landed_files_match_reference(spark, odd_dir):
+def test_landed_files_match_duckdb(spark, odd_dir):
     assert_same_rows(feed.ingest_landed_files(spark, odd_dir), feed.INGEST_LANDED_FILES_SQL, odd_dir)
 
 
@@ -74,7 +74,7 @@ def test_roundtrip_law(spark, odd_dir):
     assert out.where(~F.col("equal")).count() == 0 and out.count() > 0
 
 
-def test_epicenter_jobs_match_reference(spark, sf0001):
+def test_epicenter_jobs_match_duckdb(spark, sf0001):
     assert_same_rows(feed.epicenter_job(spark, sf0001), feed.EPICENTER_JOB_SQL, sf0001)
     assert_same_rows(feed.replay_latest_epicenter(spark, sf0001), feed.REPLAY_LATEST_EPICENTER_SQL, sf0001)
     assert_same_rows(feed.find_lost_messages(spark, sf0001), feed.FIND_LOST_MESSAGES_SQL, sf0001)

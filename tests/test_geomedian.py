@@ -10,7 +10,7 @@ def _cost(a, g):
     return float((a[:, 2] * np.hypot(a[:, 0] - g[0], a[:, 1] - g[1])).sum())
 
 
-def _reference(a, iters=20_000):
+def _best_known(a, iters=20_000):
     # Brute force: plain Weiszfeld for many steps, and every data point as a candidate.
     x, y, w = a[:, 0], a[:, 1], a[:, 2]
     gx, gy = (w * x).sum() / w.sum(), (w * y).sum() / w.sum()
@@ -33,7 +33,7 @@ def test_solver_on_awkward_sets():
              for _ in range(20)]
     for a in sets:
         g = geometric_median(a[:, 0], a[:, 1], a[:, 2].astype(float))
-        assert _cost(a, g) <= (1 + 1e-6) * _reference(a) + 1e-9
+        assert _cost(a, g) <= (1 + 1e-6) * _best_known(a) + 1e-9
 
 
 def test_windows_within_tolerance(spark, odd_dir):
@@ -47,7 +47,7 @@ def test_windows_within_tolerance(spark, odd_dir):
     for r in out:
         a = np.array(grouped[r["window_start"]])
         assert r["n"] == len(a)
-        assert _cost(a, (r["gm_x"], r["gm_y"])) <= (1 + 1e-6) * _reference(a, 2_000) + 1e-9
+        assert _cost(a, (r["gm_x"], r["gm_y"])) <= (1 + 1e-6) * _best_known(a, 2_000) + 1e-9
 
 
 def test_distributed_path_agrees(spark):

@@ -15,12 +15,12 @@ DELIVERY_QUERIES = ["consumer_lag", "resume_from_group_position", "redelivered_r
 
 
 @pytest.mark.parametrize("name", REVISION_QUERIES)
-def test_revision_queries_match_reference(spark, odd_dir, name):
+def test_revision_queries_match_duckdb(spark, odd_dir, name):
     assert_same_rows(getattr(revisions, name)(spark, odd_dir), getattr(revisions, name.upper() + "_SQL"), odd_dir)
 
 
 @pytest.mark.parametrize("name", DELIVERY_QUERIES)
-def test_delivery_queries_match_reference(spark, odd_dir, name):
+def test_delivery_queries_match_duckdb(spark, odd_dir, name):
     assert_same_rows(getattr(delivery, name)(spark, odd_dir), getattr(delivery, name.upper() + "_SQL"), odd_dir)
 
 

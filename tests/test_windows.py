@@ -19,7 +19,7 @@ LOG_QUERIES = ["mean_coordinates", "mean_coordinates_by_action", "mean_coordinat
 
 
 @pytest.mark.parametrize("name", LOG_QUERIES)
-def test_log_queries_match_reference(spark, odd_dir, name):
+def test_log_queries_match_duckdb(spark, odd_dir, name):
     assert_same_rows(getattr(la, name)(spark, odd_dir), getattr(la, name.upper() + "_SQL"), odd_dir)
 
 
@@ -85,7 +85,7 @@ def test_runs_do_not_depend_on_block_size(spark, sf0001):
     assert rows_a == sorted(map(tuple, b.select(*cols).collect()), key=repr) and len(rows_a) > 0
 
 
-def test_runs_match_reference(spark, odd_dir):
+def test_runs_match_duckdb(spark, odd_dir):
     assert_same_rows(sm.window_mean_runs(spark, odd_dir), sm.WINDOW_MEAN_RUNS_SQL, odd_dir)
 
 

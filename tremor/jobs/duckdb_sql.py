@@ -1,4 +1,4 @@
-"""DuckDB SQL building blocks for the reference statements of the jobs.
+"""DuckDB SQL building blocks for the statements that restate each job's result.
 
 They restate the decoding rules independently of the Spark code: the same
 record identity, JSON kinds, number and ISO-8601 time rules.
