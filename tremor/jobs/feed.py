@@ -20,7 +20,7 @@ from tremor.operators.events import is_finite, parse_object, text_of, typed_fiel
 from tremor.schemas import FLAT_FIELDS, NOTIFICATION_PATHS
 from tremor.session import new_work_dir
 from tremor.sources import journal
-from tremor.sources.tables import read_feed_messages, read_table, stream_feed_messages
+from tremor.sources.tables import read_event_log, read_feed_messages, read_table, stream_feed_messages
 
 HALF_HOUR_US = 1_800_000_000
 FEED_CARRY = ["msg_id", "received_at", "payload"]
@@ -204,7 +204,6 @@ def event_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def find_lost_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid feed messages whose flat event never reached the log (matched on id and update time as text)."""
-    from tremor.sources.tables import read_event_log
     validated = nt.validate(read_feed_messages(spark, base_dir)).where(F.col("reason").isNull())
     msgs = validated.select("msg_id", text_of(F.col("v"), "$.data.id").alias("id"),
                             text_of(F.col("v"), "$.data.properties.lastupdate").alias("last_update_time"))
