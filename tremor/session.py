@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -74,19 +75,17 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``tremor`` importable in Python workers (for pandas UDFs), once per application.
+    """Make ``tremor`` importable in local-mode Python workers (for pandas UDFs), once per application.
 
-    Zips the installed package and adds it with ``addPyFile``, as ``--py-files``
-    would. Nothing is done when workers can already import it from the environment.
+    In local mode the package is zipped and added with ``addPyFile``, as
+    ``--py-files`` would. On a cluster the package is part of the deployment
+    (``--py-files`` or an installed environment), so nothing is written here.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
-    import shutil
-
-    import tremor
-    pkg_dir = os.path.dirname(os.path.abspath(tremor.__file__))
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="tremor-pyfiles-")
     archive = shutil.make_archive(os.path.join(out_dir, "tremor"), "zip", os.path.dirname(pkg_dir), "tremor")
     sc.addPyFile(archive)
