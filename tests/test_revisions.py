@@ -54,3 +54,22 @@ def test_small_offset_chunks_give_the_same_lateness(spark, odd_dir):
         (F.unix_micros("watermark_ts") - F.unix_micros("record_ts")).alias("behind_us"))
     rows_a, rows_b = sorted(map(tuple, a.collect())), sorted(map(tuple, b.collect()))
     assert rows_a == rows_b and len(rows_a) > 0
+
+
+def test_positions_follow_the_latest_commit(spark):
+    from tests.builders import at, flat_event, log_frame
+    from tremor.operators import offsets as off
+    # Made-up commit history: a rewound group, a cleared (null) latest commit, a retried commit.
+    commits = spark.createDataFrame([
+        ("g1", "quake_events", 0, 5, at(1)), ("g1", "quake_events", 0, 2, at(2)),
+        ("g2", "quake_events", 0, 4, at(1)), ("g2", "quake_events", 0, None, at(3)),
+        ("g3", "quake_events", 1, 0, at(1)), ("g3", "quake_events", 1, 0, at(1))],
+        "group_id string, topic string, partition int, committed_offset long, committed_at timestamp")
+    log = log_frame(spark, [(0, i, at(i), flat_event(f"e{i}", 1.0, 1.0)) for i in range(6)])
+    lag = {(r["group_id"], r["partition"]): (r["position"], r["end_offset"], r["lag"])
+           for r in off.consumer_lag(commits, log).collect()}
+    assert lag == {("g1", 0): (2, 6, 4), ("g2", 0): (0, 6, 6), ("g3", 1): (0, 0, 0)}
+    records = ev.as_text_records(log)
+    resumed = off.resume_from_position(records, commits, "g1")
+    assert sorted(r["offset"] for r in resumed.collect()) == [2, 3, 4, 5]
+    assert off.resume_from_position(records, commits, "nobody").count() == 6
