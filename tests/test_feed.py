@@ -104,3 +104,20 @@ def test_replay_reads_only_dates_in_range(spark, sf0001):
     assert_same_rows(out, feed.REPLAY_JOURNAL_SQL, sf0001)
     since, until = dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc), dt.datetime(2025, 3, 12, tzinfo=dt.timezone.utc)
     assert all(since <= r["received_at"].replace(tzinfo=dt.timezone.utc) < until for r in out.collect())
+
+
+def test_lost_messages(spark, tmp_path):
+    from tests.builders import at, flat_event, land_log_file
+    # Made-up feed and log: one message reached the log, one did not, one has no id.
+    reached = notification("e1", lastupdate="2024-01-01T00:00:01.000000Z")
+    missing = notification("e2", lastupdate="2024-01-01T00:00:02.000000Z")
+    no_id = notification("e3")
+    no_id["data"]["id"] = None
+    base = tmp_path / "data"
+    base.mkdir()
+    feed_frame(spark, [reached, missing, no_id]).write.parquet(str(base / "feed_messages.parquet"))
+    land_log_file(str(base / "event_log.parquet"),
+                  [(0, 0, at(1), flat_event("e1", 1.0, 1.0, last="2024-01-01T00:00:01.000000Z")),
+                   (0, 1, at(2), flat_event("e2", 1.0, 1.0, last="2024-01-01T00:00:02.5Z"))])
+    lost = sorted(r["msg_id"] for r in feed.find_lost_messages(spark, str(base)).collect())
+    assert lost == [2, 3]
