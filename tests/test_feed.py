@@ -121,3 +121,17 @@ def test_lost_messages(spark, tmp_path):
                    (0, 1, at(2), flat_event("e2", 1.0, 1.0, last="2024-01-01T00:00:02.5Z"))])
     lost = sorted(r["msg_id"] for r in feed.find_lost_messages(spark, str(base)).collect())
     assert lost == [2, 3]
+
+
+def test_landed_file_noise(spark):
+    # Made-up landed files: a byte-order mark with CRLF line ends, an empty file, a cut-short one.
+    text = json.dumps(notification("e9"), indent=2)
+    files = spark.createDataFrame([
+        ("landing/a.json", "\ufeff" + text.replace("\n", "\r\n") + "\r\n"),
+        ("landing/b.json", ""),
+        ("landing/c.json", text[: len(text) // 2])], "path string, content string")
+    validated = nt.validate(files.withColumn("content", nt.strip_landing_noise(F.col("content"))), "content")
+    reasons = {r["path"]: r["reason"] for r in validated.select("path", "reason").collect()}
+    assert reasons == {"landing/a.json": None, "landing/b.json": "malformed_json", "landing/c.json": "malformed_json"}
+    flat = nt.flatten(validated, ["path"]).first()
+    assert flat["key"] == "e9" and json.loads(flat["value"])["id"] == "e9"
