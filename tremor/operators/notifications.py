@@ -55,7 +55,7 @@ def flat_fields(n: Column) -> list[Column]:
 
 def strip_landing_noise(text: Column) -> Column:
     """Drops a leading byte-order mark; JSON white space (CR, LF, tabs) is ignored by the parser."""
-    return F.regexp_replace(text, "^﻿", "")
+    return F.regexp_replace(text, "^\ufeff", "")
 
 
 def validate(raw: DataFrame, payload: str = "payload") -> DataFrame:
