@@ -75,11 +75,14 @@ def anchors(words: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndarra
     stretch = Stretches(words)
     low = np.searchsorted(symbols.since, at)
     high = np.searchsorted(symbols.until, at + window, "right")
-    # Windows inside a long run of one word settle no symbol and stand for themselves.
     settled = high > low
     place = np.uint64(len(symbols.name).bit_length())
     order = mix(symbols.name) >> place << place | np.arange(len(symbols.name), dtype=np.uint64)
-    chosen = -1 - at
+    # Windows that settle no symbol stand for themselves; those inside one long run are all alike.
+    changes = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
+    run = changes[np.searchsorted(changes, at, "right") - 1]
+    last_run = changes[np.searchsorted(changes, at + window - 1, "right") - 1]
+    chosen = -1 - np.where(run == last_run, run, at)
     chosen[settled] = _lowest_in(order, low[settled], high[settled]) & ((np.uint64(1) << place) - np.uint64(1))
     new = np.flatnonzero(np.concatenate(([True], (chosen[1:] != chosen[:-1]) | (owner[1:] != owner[:-1]))))
     size = np.diff(np.concatenate((new, [len(at)])))
@@ -119,11 +122,9 @@ def _cut(window: int):
         for batch in batches:
             rows = []
             for doc_id, text, ranges in zip(*(c.to_pylist() for c in batch.columns)):
-                n = removed = len((text or "").encode("utf-8", "replace").split()) if not ranges else 0
-                removed = 0
+                n, removed = len((text or "").encode("utf-8", "replace").split()), 0
                 if ranges:
                     words = WORD.findall(text)
-                    n = len(words)
                     change = np.zeros(n + 1, np.int64)
                     for r in ranges:
                         change[r["first"]] += 1
