@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tremor.llm.recompression import MIX, mix, parse
 from tremor.llm.tokens import text_slices
@@ -120,26 +122,27 @@ def _hash_windows(window: int):
 def _cut(window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text, ranges in zip(*(c.to_pylist() for c in batch.columns)):
+            texts, counts = [], ([], [])
+            for text, ranges in zip(batch.column(1), batch.column(2)):
+                text, ranges = text.as_py(), ranges.as_py()
                 n, removed = len((text or "").encode("utf-8", "replace").split()), 0
                 if ranges:
-                    words = WORD.findall(text)
                     change = np.zeros(n + 1, np.int64)
                     for r in ranges:
                         change[r["first"]] += 1
                         change[r["first"] + r["windows"] + window - 1] -= 1
                     kept = np.cumsum(change[:-1]) == 0
                     removed = int(n - kept.sum())
-                    text = "".join(w for w, k in zip(words, kept) if k)
-                rows.append((doc_id, text, n, removed))
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.int64()))],
-                                  names=["doc_id", "text", "n_words", "n_removed"])
+                    text = "".join(compress(WORD.findall(text), kept))
+                texts.append(text)
+                counts[0].append(n)
+                counts[1].append(removed)
+            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), *(pa.array(c, pa.int64()) for c in counts), batch.column(3)],
+                                  names=["doc_id", "text", "n_words", "n_removed", "others"])
     return cut
 
 
-def remove_repeated_passages(spark: SparkSession, documents: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(spark: SparkSession, documents: DataFrame, window: int = 50, keep: tuple[str, ...] = ()) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that also start in a document of smaller id.
 
     Words are what stands between ASCII white space. Recompression gives every window a symbol
@@ -151,13 +154,14 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, window:
        and the smallest id of each window keeps it.
 
     Windows are judged on the input. Reads ``doc_id`` and ``text``; a null text stays null and has no
-    words. Returns ``doc_id``, ``text`` (kept words with the white space before them), ``n_words`` and
-    ``n_removed``, one row per row. Rows of equal ``doc_id`` count as one document.
+    words. Returns ``doc_id``, ``text`` (kept words with the white space before them), ``n_words``,
+    ``n_removed`` and the columns named in ``keep``, one row per row. ``doc_id`` must be unique.
     """
     ship_package(spark)
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    others = F.struct(F.lit(0).alias("none"), *(F.col(c) for c in keep)).alias("others")
+    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), others)
     path = new_work_dir(spark, "passages")
-    documents.mapInArrow(_find_anchors(window), ANCHORS).write.mode("overwrite").parquet(path)
+    documents.select("doc_id", "text").mapInArrow(_find_anchors(window), ANCHORS).write.mode("overwrite").parquet(path)
     found = spark.read.schema(ANCHORS).parquet(path)
 
     variants = found.groupBy("key", "region").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
@@ -181,8 +185,10 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, window:
     later = (single.join(owners, ["hash", "check"]).filter("doc_id > owner")
              .select("doc_id", "first", F.lit(1).cast("long").alias("windows")))
     removed = ranges.filter("repeated").select("doc_id", "first", "windows").unionByName(later).groupBy("doc_id").agg(span)
-    return (documents.join(removed, "doc_id", "left").select("doc_id", "text", "ranges")
-            .mapInArrow(_cut(window), "doc_id long, text string, n_words long, n_removed long"))
+    schema = (StructType().add("doc_id", "long").add("text", "string").add("n_words", "long").add("n_removed", "long")
+              .add("others", documents.schema["others"].dataType))
+    return (documents.join(removed, "doc_id", "left").select("doc_id", "text", "ranges", "others")
+            .mapInArrow(_cut(window), schema).select("doc_id", "text", "n_words", "n_removed", *(f"others.{c}" for c in keep)))
 
 
 def kept_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -175,6 +175,21 @@ def score_toxicity(spark: SparkSession, documents: DataFrame, lexicon: Lexicon)
             .mapInArrow(score, "doc_id long, toxicity double"))
 
 
+def remove_toxic(spark: SparkSession, documents: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, whose toxicity is below ``threshold``; no shuffle is needed."""
+    ship_package(spark)
+    text_at = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher, (base, total, share) = lexicon.matcher(), lexicon.curve
+        least = np.log(threshold / (1 - threshold)) - base
+        for batch in batches:
+            x = np.array([_strength(matcher, t.as_py() or "") for t in batch.column(text_at)]).reshape(-1, 2)
+            yield batch.filter(pa.array(total * x[:, 0] + share * x[:, 1] < least))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's toxicity, with whether its label was kept from the training."""
     documents = spark.read.parquet(f"{base_dir}/documents.parquet")
