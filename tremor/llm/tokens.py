@@ -30,31 +30,28 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids.
+class TextEncoder(dict):
+    """Encodes texts to little-endian unsigned 32-bit ids, and maps known words to theirs.
 
-    Strings of special tokens inside a text count as ordinary text. ``cache_words``
-    bounds the memory of the word cache; it is emptied when full.
+    Strings of special tokens inside a text count as ordinary text. The first
+    ``cache_words`` different words are kept, which bounds the memory.
     """
 
     def __init__(self, definition: str, cache_words: int = 700_000):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.cache_words = cache_words
-        self.cache: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(self) < self.cache_words:
+            self[word] = ids
+        return ids
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, as bytes; a null text has none."""
-        if len(self.cache) > self.cache_words:
-            self.cache.clear()
-        cache = self.cache
-        split = [WORDS.findall(text or "") for text in texts]
-        new = list(set().union(*split).difference(cache))
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            for word, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                cache[word] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join(map(cache.__getitem__, words)) for words in split]
+        return [b"".join(map(self.__getitem__, WORDS.findall(text or ""))) for text in texts]
 
 
 @functools.lru_cache(maxsize=2)
