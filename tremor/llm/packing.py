@@ -17,7 +17,7 @@ PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset lon
 #: Low bits of a sequence id that number the sequences of one partition.
 SEQUENCE_BITS = 36
 #: So many neighbouring partitions merge their leftover windows together.
-MERGED_PARTITIONS = 256
+MERGED_PARTITIONS = 16
 
 
 class OpenWindows:
