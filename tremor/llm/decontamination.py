@@ -79,6 +79,20 @@ def _find_terms(numbers: dict[str, int]):
     return find
 
 
+def _weigh(items: list[Item], documents_with: np.ndarray) -> tuple[list[Item], np.ndarray]:
+    """Inverse document frequencies, and the items without terms of weight 0.
+
+    Terms that over a hundredth of all documents use weigh nothing, unless an item has too few others.
+    """
+    weights = np.log((documents_with[-1] + 2) / (documents_with[:-1] + 1)) + 1e-3
+    telling = documents_with[:-1] <= max(10, documents_with[-1] / 100)
+    for item in items:
+        if telling[list(set(item.terms))].sum() < LEAST_TERMS:
+            telling[item.terms] = True
+    weights[~telling] = 0
+    return [Item(i.item_id, [t for t in i.terms if telling[t]], {t for t in i.answer if telling[t]}) for i in items], weights
+
+
 class Passages:
     """Overlapping passages of the documents of a batch, as weighted terms."""
 
@@ -89,6 +103,8 @@ class Passages:
         base = ends[0]
         place = lists.values.to_numpy()[base:ends[-1]].astype(np.int64)
         term = batch.column(2).values.to_numpy()[batch.column(2).offsets.to_numpy()[0]:][:len(place)]
+        telling = weights[term] > 0
+        document, place, term = document[telling], place[telling], term[telling]
         half = place // stride
         number = np.concatenate((document << 32 | half + 1, document << 32 | half))  # a passage covers two strides
         order = np.argsort(number, kind="stable")
@@ -107,7 +123,7 @@ class Passages:
     def __len__(self) -> int:
         return len(self.document)
 
-    def slices(self, passages: int = 4096):
+    def slices(self, passages: int = 1024):
         for at in range(0, len(self), passages):
             until = min(len(self), at + passages)
             yield at, slice(self.starts[at], self.starts[until])
@@ -239,7 +255,7 @@ def _find_block(spark: SparkSession, documents: DataFrame, rows: list, cosine: f
     documents_with = np.zeros(len(numbers) + 1)
     for r in counted:
         documents_with[r.pos] = r.documents
-    weights = np.log((documents_with[-1] + 2) / (documents_with[:-1] + 1))
+    items, weights = _weigh(items, documents_with)
     occurrences = table.filter("doc_id is not null").select("doc_id", "places", "terms")
     if not items:
         return spark.createDataFrame([], "doc_id long, item_id long, first_word long, cosine double, overlap double")

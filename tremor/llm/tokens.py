@@ -61,7 +61,7 @@ def encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def text_slices(ids: list, texts: list[str | None], characters: int = 4_000_000):
+def text_slices(ids: list, texts: list[str | None], characters: int = 1_000_000):
     """Split parallel lists into slices of bounded text size (a longer text stands alone)."""
     start = size = 0
     for i, text in enumerate(texts):
