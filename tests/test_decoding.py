@@ -12,13 +12,13 @@ from tremor.operators import events as ev
 def test_iso_times(spark):
     texts = ["2025-03-04T16:28:30.1Z", "2025-03-04 16:28:30", "2025-03-04T16:28:30+00:00", "2025-03-04",
              "n/a", "2025-03-04T16:28:30.123456Z", "2025-03-04T16:28:30-05:00", "2025-03-04T16:28Z",
-             "2025-03-04T16:28:30.1234567Z", "", None]
+             "2025-03-04T16:28:30.1234567Z", "", None, "2025-03-04\n"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(F.unix_micros(parse_iso_time(F.col("s")))).collect()]
     base = int(dt.datetime(2025, 3, 4, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
     hms = (16 * 3600 + 28 * 60 + 30) * 1_000_000
     assert got == [base + hms + 100_000, base + hms, base + hms, base, None, base + hms + 123_456,
-                   base + hms + 5 * 3600 * 1_000_000, base + (16 * 3600 + 28 * 60) * 1_000_000, None, None, None]
+                   base + hms + 5 * 3600 * 1_000_000, base + (16 * 3600 + 28 * 60) * 1_000_000, None, None, None, None]
 
 
 def test_session_time_zone_does_not_matter(spark):

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import ABSENT, feed_frame, notification
 from tests.compare import assert_same_rows, plan_text
+from tremor.functions.text import shortest_number
 from tremor.jobs import feed
 from tremor.operators import notifications as nt
 from tremor.sources import journal
+from tremor.sources.tables import accept_repeated_keys
 
 
 def _reasons(spark, payloads):
@@ -33,23 +35,51 @@ def test_bad_and_borderline_messages(spark):
 
 def test_flat_event_keeps_texts_and_nulls(spark):
     msg = notification(mag=None)
-    msg["data"]["geometry"]["coordinates"] = [-84.088, 11.051, -0.0]
+    msg["data"]["geometry"]["coordinates"] = [12.25, -3.5, -0.0]
     row = nt.flatten(nt.validate(feed_frame(spark, [msg])), ["msg_id"]).first()
     assert row["key"] == "20240105_0000042" and row["first_time"] == "2024-01-05T07:20:03.4Z"
-    assert row["mag"] is None and row["depth"] == 20.0
+    assert row["mag"] is None and row["depth"] == 7.5
     value = json.loads(row["value"])
     assert list(value) == ["action", "id", "auth", "geometry_type", "coordinates", "first_time", "last_update_time",
                            "evtype", "mag", "magtype", "lat", "lon", "depth"]
     assert value["mag"] is None and str(value["coordinates"][2]) == "-0.0"
 
 
+def test_text_after_the_object_and_repeated_keys(spark):
+    # Made-up texts: two objects in a row, a key given twice.
+    good = json.dumps(notification())
+    repeated = good.replace('"action"', '"action": "update", "action"', 1)
+    payloads = [good + " xyz", good + good, good + ", " + good, " " + good + "\n", repeated]
+    read = feed_frame(spark, payloads)
+    accept_repeated_keys(spark)
+    assert [r["reason"] for r in nt.validate(read).orderBy("msg_id").collect()] == ["malformed_json"] * 3 + [None, None]
+
+
+def test_numbers_print_as_shortest_decimals(spark):
+    numbers = [20.0, 0.0005, -12345678.0, 1.3, 1e-5, 1.5e16, 0.0, -2.5e-7, 123456789012.25]
+    frame = spark.createDataFrame([(n,) for n in numbers], "n double")
+    assert [r[0] for r in frame.select(shortest_number(F.col("n"))).collect()] == [repr(n) for n in numbers]
+
+
+def test_second_run_adds_nothing(spark, sf0001, tmp_path):
+    first = feed.ingest_feed(spark, sf0001, str(tmp_path)).count()
+    assert first > 0 and feed.ingest_feed(spark, sf0001, str(tmp_path)).count() == first
+
+
+def test_landed_files_are_read_whole(spark, tmp_path):
+    (tmp_path / "day").mkdir()
+    (tmp_path / "day" / "a.json").write_text(json.dumps(notification(), indent=2))
+    files = feed.read_landed_files(spark, str(tmp_path))
+    assert nt.validate(files, "content").select("reason").collect() == [(None,)]
+
+
 def test_audit_lines(spark):
     lines = nt.describe(nt.validate(feed_frame(spark, [notification()]))).first()
     assert lines["agency_line"] == (">>>> create  event from ABC    , unid:20240105_0000042, "
-                                    "T0:2024-01-05T07:20:03.4Z, Mag:3.1, Region: NORTHERN TESTING RIDGE")
+                                    "T0:2024-01-05T07:20:03.4Z, Mag:4.6, Region: NORTHERN TESTING RIDGE")
     assert lines["catalog_line"] == (">>>> create  event, source_id: 5550123, src_cat: TEST-RT, "
-                                     "T0:2024-01-05T07:20:03.4Z, Mag:3.1, Region: NORTHERN TESTING RIDGE")
-    assert lines["geometry_line"] == ">>>> type: Point, coordinates: [-82.876, 9.02, -20.0]"
+                                     "T0:2024-01-05T07:20:03.4Z, Mag:4.6, Region: NORTHERN TESTING RIDGE")
+    assert lines["geometry_line"] == ">>>> type: Point, coordinates: [141.37, -33.508, -7.5]"
 
 
 def test_ingest_and_quarantine_partition_the_feed(spark, odd_dir):

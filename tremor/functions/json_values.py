@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 
 NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 # Text accepted as a decimal number, e.g. "-148.644", "12", "+.5".
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A JSON object starts with "{" after optional JSON white space.
 OBJECT_START = r"^[ \t\r\n]*\{"
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is a JSON object, else NULL (bad syntax, arrays, scalars)."""
-    return F.when(text.rlike(OBJECT_START), F.try_parse_json(text))
+    """VARIANT of ``text`` when it is a JSON object, else NULL (bad syntax, arrays, scalars).
+
+    The parser ignores what follows the first value. The text is therefore parsed as the
+    value of a key, where more text or a second object breaks the syntax.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(text.rlike(OBJECT_START), F.try_variant_get(parsed, "$.value", "variant"))
 
 
 def field(v: Column, path: str) -> Column:

@@ -28,3 +28,16 @@ def mean_six_decimals(sum_nano: Column, n: Column) -> Column:
     frac = (q - whole * F.lit(1_000_000)).cast("long")
     sign = F.when(sum_nano < 0, F.lit("-")).otherwise(F.lit(""))
     return F.format_string("%s%s.%06d", sign, whole.cast("string"), frac)
+
+
+def shortest_number(number: Column) -> Column:
+    """A DOUBLE as its shortest decimal: 20.0, 0.0005, 12345678.0; below 0.0001 or from 1e16 as 1e-05, 1.5e+16."""
+    text = number.cast("string")
+    plain = F.regexp_replace(text.cast("decimal(38,20)").cast("string"), r"(\.[0-9]+?)0*\z", "$1")
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"\.0\z", "")
+    power = F.substring_index(text, "E", -1).try_cast("int")
+    sign = F.when(power < 0, F.lit("e-")).otherwise(F.lit("e+"))
+    size = F.abs(number)
+    return (F.when(~text.contains("E"), text)
+             .when((size >= 1e-4) & (size < 1e16), plain)
+             .otherwise(F.concat(digits, sign, F.format_string("%02d", F.abs(power)))))

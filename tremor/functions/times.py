@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # digits) after "T" or a space, optional zone: Z or an offset such as +00:00 or +0530.
 ISO_TIME = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
             r"(?:[T ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]{1,6})?)?"
-            r"(Z|[+-][0-9]{2}:?[0-9]{2})?)?$")
+            r"(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z")
 
 
 def parse_iso_time(text: Column) -> Column:

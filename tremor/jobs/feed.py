@@ -20,6 +20,7 @@ from tremor.operators.events import is_finite, parse_object, text_of, typed_fiel
 from tremor.schemas import FLAT_FIELDS, NOTIFICATION_PATHS
 from tremor.session import new_work_dir
 from tremor.sources import journal
+from tremor.sources.sinks import append_missing
 from tremor.sources.tables import read_event_log, read_feed_messages, read_table, stream_feed_messages
 
 HALF_HOUR_US = 1_800_000_000
@@ -75,8 +76,8 @@ def ingest_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     work = out_dir or new_work_dir(spark, "ingest-feed")
     validated = _validated_journal(spark, base_dir, work).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        nt.flatten(validated, ["msg_id"]).write.mode("append").parquet(f"{work}/records")
-        nt.rejected(validated, FEED_CARRY).write.mode("append").parquet(f"{work}/quarantine")
+        append_missing(nt.flatten(validated, ["msg_id"]), f"{work}/records", ["msg_id"])
+        append_missing(nt.rejected(validated, FEED_CARRY), f"{work}/quarantine", ["msg_id"])
     finally:
         validated.unpersist()
     return spark.read.parquet(f"{work}/records").select(*INGEST_COLUMNS)
@@ -161,8 +162,8 @@ def ingest_landed_files(spark: SparkSession, base_dir: str, out_dir: str | None
     validated = nt.validate(files.withColumn("content", nt.strip_landing_noise(F.col("content"))), "content")
     validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        nt.flatten(validated, ["path"]).write.mode("append").parquet(f"{work}/records")
-        nt.rejected(validated, ["path", "modified_at"]).write.mode("append").parquet(f"{work}/quarantine")
+        append_missing(nt.flatten(validated, ["path"]), f"{work}/records", ["path"])
+        append_missing(nt.rejected(validated, ["path", "modified_at"]), f"{work}/quarantine", ["path"])
     finally:
         validated.unpersist()
     return spark.read.parquet(f"{work}/records").select("path", "key", *FLAT_FIELDS, "value")
@@ -170,7 +171,7 @@ def ingest_landed_files(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landed notification files read whole, one row per file: ``path``, ``modified_at``, ``content``."""
-    df = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(landing_dir)
+    df = spark.read.text(landing_dir, wholetext=True, recursiveFileLookup=True)
     return df.select(F.col("_metadata.file_path").alias("path"),
                      F.col("_metadata.file_modification_time").alias("modified_at"),
                      F.col("value").alias("content"))
@@ -180,14 +181,17 @@ def describe_notifications(spark: SparkSession, base_dir: str, out_dir: str | No
     """Audit table with agency, catalog and geometry lines per valid feed message, written and returned."""
     work = out_dir or new_work_dir(spark, "audit")
     lines = nt.describe(nt.validate(read_feed_messages(spark, base_dir)))
-    lines.write.mode("append").parquet(f"{work}/audit")
+    append_missing(lines, f"{work}/audit", ["msg_id"])
     return spark.read.parquet(f"{work}/audit")
 
 
 def event_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each valid message, whether encoding its flat event and decoding it back loses nothing."""
     validated = nt.validate(read_feed_messages(spark, base_dir))
-    flat = nt.flatten(validated, ["msg_id"])
+    path = new_work_dir(spark, "roundtrip")
+    encoded = nt.flatten(validated, ["msg_id"])
+    encoded.write.mode("overwrite").parquet(path)
+    flat = spark.read.schema(encoded.schema).parquet(path)
     direct = flat.select(
         "msg_id", "value",
         *[F.col(c).alias(f"d_{c}") for c in FLAT_FIELDS if c not in ("first_time", "last_update_time")],
@@ -241,11 +245,11 @@ def epicenter_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
     work = out_dir or new_work_dir(spark, "epicenter")
     validated = nt.validate(read_feed_messages(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        nt.rejected(validated, FEED_CARRY).write.mode("append").parquet(f"{work}/quarantine")
-        nt.as_log_records(nt.flatten(validated, ["msg_id"])).write.mode("append").parquet(f"{work}/records")
+        append_missing(nt.rejected(validated, FEED_CARRY), f"{work}/quarantine", ["msg_id"])
+        append_missing(nt.as_log_records(nt.flatten(validated, ["msg_id"])), f"{work}/records", ["key", "value"])
         pts = _feed_points(validated, ["msg_id"]).withColumn(
             "event_time", parse_iso_time(F.col("last_update_time"))).where(F.col("event_time").isNotNull())
-        agg.window_epicenter(pts, time_col="event_time").write.mode("append").parquet(f"{work}/results")
+        append_missing(agg.window_epicenter(pts, time_col="event_time"), f"{work}/results", ["window_start"])
     finally:
         validated.unpersist()
     return spark.read.parquet(f"{work}/results")

@@ -142,8 +142,8 @@ def _counted_records(spark: SparkSession, base_dir: str) -> DataFrame:
                                                                      "record_ts", "action"))
 
 
-def window_count_job(spark: SparkSession, base_dir: str, print_rows: bool = False) -> DataFrame:
-    """Messages per action over 5 ms windows sliding by 2 ms; optionally prints the rows."""
+def window_count_job(spark: SparkSession, base_dir: str, print_rows: bool = True) -> DataFrame:
+    """Messages per action over 5 ms windows sliding by 2 ms; the tasks print the rows unless told not to."""
     out = agg.window_counts(_counted_records(spark, base_dir), ["action"], "record_ts",
                             "5 milliseconds", "2 milliseconds")
     if print_rows:

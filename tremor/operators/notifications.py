@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremor.functions import json_values as jv
+from tremor.functions.text import shortest_number
 from tremor.schemas import FLAT_FIELDS, NOTIFICATION_PATHS, NOTIFICATION_SCHEMA
 
 MALFORMED_JSON = "malformed_json"
@@ -109,7 +110,7 @@ def describe(validated: DataFrame, id_col: str = "msg_id") -> DataFrame:
         text = F.try_variant_get(f, "$", "string")
         return (F.when(f.isNull() | (k == F.lit("VOID")), F.lit("None"))
                  .when(k.rlike("^(TINYINT|SMALLINT|INT|BIGINT)$"), text)
-                 .when(k.rlike(jv.NUMERIC_KIND), F.try_variant_get(f, "$", "double").cast("string"))
+                 .when(k.rlike(jv.NUMERIC_KIND), shortest_number(F.try_variant_get(f, "$", "double")))
                  .when(k == F.lit("BOOLEAN"), F.initcap(text))
                  .otherwise(text))
 

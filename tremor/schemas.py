@@ -51,23 +51,6 @@ NOTIFICATION_SCHEMA = T.StructType([
     ])),
 ])
 
-# Flat event as ingest writes it: texts kept exactly as received.
-FLAT_EVENT_SCHEMA = T.StructType([
-    T.StructField("action", T.StringType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("auth", T.StringType()),
-    T.StructField("geometry_type", T.StringType()),
-    T.StructField("coordinates", T.ArrayType(T.DoubleType())),
-    T.StructField("first_time", T.StringType()),
-    T.StructField("last_update_time", T.StringType()),
-    T.StructField("evtype", T.StringType()),
-    T.StructField("mag", T.DoubleType()),
-    T.StructField("magtype", T.StringType()),
-    T.StructField("lat", T.DoubleType()),
-    T.StructField("lon", T.DoubleType()),
-    T.StructField("depth", T.DoubleType()),
-])
-
 # Records as Spark's Kafka source delivers them.
 LOG_RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -95,6 +78,6 @@ RESULT_VALUE_SCHEMA = T.StructType([
     T.StructField("window_id", T.StringType()),
     T.StructField("avg_x", T.DoubleType()),
     T.StructField("avg_y", T.DoubleType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
+    T.StructField("first_start", T.TimestampType()),
+    T.StructField("last_start", T.TimestampType()),
 ])

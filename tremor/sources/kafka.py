@@ -17,7 +17,7 @@ def read_topic(spark: SparkSession, bootstrap: str, topic: str, starting: str |
     """Records of ``topic``; ``starting`` is "earliest", "latest" or {partition: offset}.
 
     A restarted stream resumes from its checkpoint, which takes precedence over
-    ``starting`` as Spark's Kafka source defines.
+    ``starting`` as Spark's Kafka source defines. Offsets that the broker has lost fail the read.
     """
     reader = spark.readStream if streaming else spark.read
     if isinstance(starting, dict):
@@ -25,8 +25,7 @@ def read_topic(spark: SparkSession, bootstrap: str, topic: str, starting: str |
     reader = (reader.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap)
               .option("subscribe", topic)
-              .option("startingOffsets", starting)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting))
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
     for k, v in (options or {}).items():

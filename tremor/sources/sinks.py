@@ -2,20 +2,43 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _print_rows(rows) -> None:
+    for row in rows:
+        print(row, flush=True)
 
 
-def print_results(df: DataFrame, rows: int = 1000, truncate: bool = False):
-    """Print result rows: ``show`` for a batch, the console sink for a stream."""
+def print_results(df: DataFrame):
+    """Print every result row: tasks print their own rows to their output, a stream uses the console sink."""
     if df.isStreaming:
-        return df.writeStream.format("console").option("truncate", str(truncate).lower()).start()
-    df.show(rows, truncate=truncate)
+        return df.writeStream.format("console").option("truncate", "false").option("numRows", 2**31 - 1).start()
+    df.foreachPartition(_print_rows)
     return None
 
 
-def write_records(records: DataFrame, path: str, mode: str = "append") -> None:
-    """Keyed log records (``key``, ``value`` and any carried columns) to a Parquet folder."""
-    records.write.mode(mode).parquet(path)
+def append_missing(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` the Parquet folder ``path`` does not hold yet.
+
+    Running a job again into the same folder so adds nothing, and nothing is overwritten.
+    Repeated rows within ``df`` are all kept.
+    """
+    try:
+        written = df.sparkSession.read.schema(df.schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        written = written.select([F.col(k).alias(f"written_{k}") for k in keys]).distinct()
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"written_{k}")) for k in keys])
+        df = df.join(written, same, "left_anti")
+    df.write.mode("append").parquet(path)
 
 
 def write_batch_idempotent(df: DataFrame, path: str, batch_id: int) -> None:

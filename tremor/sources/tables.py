@@ -15,37 +15,34 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition a scan by ``keys`` when it yields fewer splits than the cluster has cores.
-
-    Decoding JSON is CPU-bound; a scan of a few row groups would leave most cores
-    idle. Such an input is small by construction (a few row groups), so the shuffle
-    is cheap, and partitioning by the record key lets the later de-duplication on
-    the same key run without another exchange. Large inputs are left as scanned.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, of which the last counts; else such messages would be refused."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def read_event_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The keyed event topic landed as Parquet with the columns of Spark's Kafka source."""
-    return spread_small_input(read_table(spark, base_dir, "event_log"), ["topic", "partition", "offset"])
+    accept_repeated_keys(spark)
+    return read_table(spark, base_dir, "event_log")
 
 
 def read_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw feed messages as received: ``msg_id``, ``received_at``, ``payload``."""
-    return spread_small_input(read_table(spark, base_dir, "feed_messages"), ["msg_id"])
+    accept_repeated_keys(spark)
+    return read_table(spark, base_dir, "feed_messages")
 
 
 def stream_files(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files landed in ``source_dir`` (optionally only names
-    matching ``glob``); files arriving later become new micro-batches, oldest first."""
+    """A streaming read of the Parquet files landed in ``source_dir``, or only of its table ``glob``.
+
+    The table may be one file or a folder of part files: a pattern as the source's path
+    covers both. Files arriving later become new micro-batches, oldest first.
+    """
+    accept_repeated_keys(spark)
     reader = spark.readStream.schema(schema)
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
+        source_dir = f"{source_dir.rstrip('/')}/{glob[:-1]}[{glob[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
