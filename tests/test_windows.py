@@ -10,12 +10,13 @@ from tremor.jobs import log_analytics as la
 from tremor.jobs import sliding_means as sm
 from tremor.operators import aggregates as agg
 from tremor.operators import events as ev
+from tremor.operators.epicenters import epicenter_influence
 from tremor.plans.sliding import sliding_runs
 
 LOG_QUERIES = ["mean_coordinates", "mean_coordinates_by_action", "mean_coordinates_by_event", "window_centroid",
                "window_epicenter", "window_epicenter_origin_time", "window_median_center", "window_distinct_events",
                "window_count_job", "window_counts_15min", "tumbling_counts_30min", "describe_results",
-               "window_epicenter_wrapped"]
+               "window_epicenter_wrapped", "epicenter_influence"]
 
 
 @pytest.mark.parametrize("name", LOG_QUERIES)
@@ -109,3 +110,14 @@ def test_wrapped_longitude_crosses_the_antimeridian(spark):
                             (0, 1, at(2), flat_event("d", -179.0, 20.0, mag=1.0))])
     row = agg.window_epicenter_wrapped(ev.points(ev.type_events(log))).first()
     assert abs(abs(row["epicenter_x"]) - 180.0) < 1e-9 and row["epicenter_y"] == 15.0
+
+
+def test_influence_of_single_quakes(spark):
+    log = log_frame(spark, [(0, 0, at(1), flat_event("a", 0.0, 0.0, mag=1.0)),
+                            (0, 1, at(2), flat_event("b", 6.0, 8.0, mag=1.0)),
+                            (0, 2, at(3), flat_event("c", 50.0, 50.0, mag=None)),
+                            (0, 3, at(3600), flat_event("a", 5.0, 5.0, mag=2.0))])
+    rows = {(r["id"], r["n"], r["weight_sum"]): (r["epicenter_x"], r["without_x"], r["without_y"], r["shift"])
+            for r in epicenter_influence(ev.points(ev.type_events(log))).collect()}
+    assert rows == {("a", 1, 1.0): (3.0, 6.0, 8.0, 5.0), ("b", 1, 1.0): (3.0, 0.0, 0.0, 5.0),
+                    ("c", 1, 0.0): (3.0, 3.0, 4.0, 0.0), ("a", 1, 2.0): (5.0, None, None, None)}

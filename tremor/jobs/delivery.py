@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.functions.times import utc_date
-from tremor.jobs.duckdb_sql import RECORDS_CTE, TYPED_CTE, window_end, window_start
+from tremor.functions.times import parse_iso_time, utc_date
+from tremor.jobs.duckdb_sql import RECORDS_CTE, TYPED_CTE, iso_time, window_end, window_start
+from tremor.jobs.feed import FEED_VALIDATED_CTE
 from tremor.operators import aggregates as agg
 from tremor.operators import events as ev
 from tremor.operators import lateness as lt
+from tremor.operators import notifications as nt
 from tremor.operators import offsets as off
+from tremor.operators.percentiles import exact_percentiles
 from tremor.operators.revisions import redelivered_records as redeliveries
 from tremor.session import new_work_dir
-from tremor.sources.tables import read_event_log, read_table
+from tremor.sources.tables import read_event_log, read_feed_messages, read_table
 
 HALF_HOUR_US = 1_800_000_000
 RESUME_GROUP = "quake-means"
@@ -170,3 +173,32 @@ flagged AS (
 SELECT {window_start('record_ts', HALF_HOUR_US)} AS window_start, {window_end('record_ts', HALF_HOUR_US)} AS window_end,
        count(*) AS n, count(*) FILTER (WHERE is_late) AS late_n, avg(x) AS avg_x, avg(y) AS avg_y
 FROM flagged GROUP BY ALL HAVING count(*) FILTER (WHERE is_late) > 0"""
+
+
+def delivery_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age of notifications when they reach the listener (``feed``) and the log, per 30 minutes of arrival.
+
+    Median, 95th percentile and maximum are exact; an update time after the arrival gives a negative delay.
+    """
+    feed = nt.flatten(nt.validate(read_feed_messages(spark, base_dir)), ["received_at"])
+    log = ev.type_events(read_event_log(spark, base_dir))
+    arrivals = feed.select(F.lit("feed").alias("stage"), F.col("received_at").alias("arrival"),
+                           parse_iso_time(F.col("last_update_time")).alias("updated")).unionByName(
+        log.select(F.lit("log").alias("stage"), F.col("record_ts").alias("arrival"),
+                   F.col("last_update_time").alias("updated")))
+    delays = agg.with_tumbling_window(arrivals, "arrival", HALF_HOUR_US).withColumn(
+        "delay", F.unix_micros("arrival") - F.unix_micros("updated"))
+    return exact_percentiles(delays, ["stage", "window_start", "window_end"], "delay",
+                             {"p50_us": 50, "p95_us": 95}).withColumnRenamed("largest", "max_us")
+
+
+DELIVERY_DELAY_SQL = f"""WITH {FEED_VALIDATED_CTE}, {TYPED_CTE},
+arrivals AS (
+  SELECT 'feed' AS stage, received_at AS arrival, {iso_time('last_update_time')} AS updated FROM flat
+  UNION ALL SELECT 'log', record_ts, last_update_time FROM typed
+)
+SELECT stage, {window_start('arrival', HALF_HOUR_US)} AS window_start, {window_end('arrival', HALF_HOUR_US)} AS window_end,
+       count(*) AS n, quantile_disc(epoch_us(arrival) - epoch_us(updated), 0.5) AS p50_us,
+       quantile_disc(epoch_us(arrival) - epoch_us(updated), 0.95) AS p95_us,
+       max(epoch_us(arrival) - epoch_us(updated)) AS max_us
+FROM arrivals WHERE updated IS NOT NULL GROUP BY ALL"""

@@ -230,6 +230,56 @@ WHERE v.reason IS NULL AND NOT EXISTS (
     AND o.j->>'$.last_update_time' = v.j->>'$.data.properties.lastupdate')"""
 
 
+OUTAGE_SINCE = dt.datetime(2025, 3, 14, tzinfo=dt.timezone.utc)
+OUTAGE_UNTIL = dt.datetime(2025, 3, 17, tzinfo=dt.timezone.utc)
+
+
+def missing_from_log(flat: DataFrame, log: DataFrame) -> DataFrame:
+    """Flat events whose id and update time, as exact text, no decodable record of ``log`` has.
+
+    Null equals null. Of events that agree in both, only the first received is kept.
+    """
+    v = F.col("v")
+    seen = (log.select(parse_object(F.col("value").cast("string")).alias("v")).where(v.isNotNull())
+               .select(text_of(v, "$.id").alias("seen_id"), text_of(v, "$.last_update_time").alias("seen_time"))
+               .distinct())
+    same = F.col("id").eqNullSafe(F.col("seen_id")) & F.col("last_update_time").eqNullSafe(F.col("seen_time"))
+    first = F.min_by(F.struct(*[c for c in flat.columns if c not in ("id", "last_update_time")]),
+                     F.struct("received_at", "msg_id"))
+    missing = flat.join(seen, same, "left_anti").groupBy("id", "last_update_time").agg(first.alias("first"))
+    return missing.select("id", "last_update_time", "first.*").select(flat.columns)
+
+
+def replay_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                  since: dt.datetime = OUTAGE_SINCE, until: dt.datetime = OUTAGE_UNTIL) -> DataFrame:
+    """Ingest a time range of the journal again after an outage, appending only what the log lacks.
+
+    Only the journal dates in range are read. Running it again into the same folder
+    appends nothing. Returns the appended records.
+    """
+    work = out_dir or new_work_dir(spark, "replay-ingest")
+    journal_feed(spark, base_dir, work)
+    flat = nt.flatten(nt.validate(journal.replay(spark, f"{work}/journal", since, until)), ["msg_id", "received_at"])
+    missing = missing_from_log(flat, read_event_log(spark, base_dir))
+    append_missing(missing.select(*INGEST_COLUMNS), f"{work}/records", ["msg_id"])
+    return spark.read.parquet(f"{work}/records").select(*INGEST_COLUMNS)
+
+
+REPLAY_INGEST_SQL = f"""WITH {FEED_VALIDATED_CTE}, {RECORDS_CTE},
+candidates AS (
+  SELECT *, row_number() OVER (PARTITION BY id, last_update_time ORDER BY received_at, msg_id) AS place
+  FROM flat f
+  WHERE received_at >= TIMESTAMPTZ '2025-03-14 00:00:00+00' AND received_at < TIMESTAMPTZ '2025-03-17 00:00:00+00'
+    AND NOT EXISTS (SELECT 1 FROM objects o WHERE o.j->>'$.id' IS NOT DISTINCT FROM f.id
+                    AND o.j->>'$.last_update_time' IS NOT DISTINCT FROM f.last_update_time)
+)
+SELECT msg_id, key, action, id, auth, geometry_type, coordinates, first_time, last_update_time, evtype, mag,
+       magtype, lat, lon, depth,
+       to_json(struct_pack(action, id, auth, geometry_type, coordinates, first_time, last_update_time, evtype,
+                           mag, magtype, lat, lon, depth)) AS value
+FROM candidates WHERE place = 1"""
+
+
 def _feed_points(validated: DataFrame, carry: list[str]) -> DataFrame:
     flat = nt.flatten(validated, carry)
     pts = flat.withColumn("x", F.get("coordinates", 0)).withColumn("y", F.get("coordinates", 1))

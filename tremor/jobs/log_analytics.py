@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tremor.jobs.duckdb_sql import RECORDS_CTE, TYPED_CTE, window_end, window_start
 from tremor.operators import aggregates as agg
 from tremor.operators import events as ev
+from tremor.operators.epicenters import epicenter_influence as influence
 from tremor.operators.geomedian import window_geometric_median as geometric_median
 from tremor.schemas import TYPED_EVENT_COLUMNS
 from tremor.sources.sinks import print_results
@@ -235,3 +236,21 @@ SELECT {window_start('record_ts', HALF_HOUR_US)} AS window_start, {window_end('r
             THEN degrees(atan2(sum(wt * sin(radians(x))), sum(wt * cos(radians(x))))) END AS epicenter_x,
        sum(wt * y) / sum(wt) AS epicenter_y
 FROM w GROUP BY ALL"""
+
+
+def epicenter_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each earthquake pulls the epicenter of its 30-minute window, and where it would lie without it."""
+    return influence(log_points(spark, base_dir))
+
+
+EPICENTER_INFLUENCE_SQL = f"""WITH {TYPED_CTE},
+w AS (SELECT {window_start('record_ts', HALF_HOUR_US)} AS window_start, id, x, y, CASE WHEN mag > 0 THEN mag END AS wt FROM pts),
+quakes AS (SELECT window_start, id, count(*) AS n, coalesce(sum(wt), 0.0) AS weight_sum FROM w WHERE id IS NOT NULL GROUP BY ALL),
+whole AS (SELECT window_start, sum(wt * x) / sum(wt) AS epicenter_x, sum(wt * y) / sum(wt) AS epicenter_y FROM w GROUP BY ALL),
+rest AS (
+  SELECT q.window_start, q.id, sum(wt * x) / sum(wt) AS without_x, sum(wt * y) / sum(wt) AS without_y
+  FROM quakes q JOIN w ON w.window_start = q.window_start AND w.id IS DISTINCT FROM q.id GROUP BY ALL
+)
+SELECT window_start, id, n, weight_sum, epicenter_x, epicenter_y, without_x, without_y,
+       sqrt((without_x - epicenter_x) ** 2 + (without_y - epicenter_y) ** 2) AS shift
+FROM quakes JOIN whole USING (window_start) LEFT JOIN rest USING (window_start, id)"""
