@@ -49,10 +49,11 @@ def test_text_after_the_object_and_repeated_keys(spark):
     # Made-up texts: two objects in a row, a key given twice.
     good = json.dumps(notification())
     repeated = good.replace('"action"', '"action": "update", "action"', 1)
-    payloads = [good + " xyz", good + good, good + ", " + good, " " + good + "\n", repeated]
+    payloads = [good + " xyz", good + good, good + ", " + good, good + "} xyz", good + "] xyz", good + ",1] xyz",
+                " " + good + "\n", repeated]
     read = feed_frame(spark, payloads)
     accept_repeated_keys(spark)
-    assert [r["reason"] for r in nt.validate(read).orderBy("msg_id").collect()] == ["malformed_json"] * 3 + [None, None]
+    assert [r["reason"] for r in nt.validate(read).orderBy("msg_id").collect()] == ["malformed_json"] * 6 + [None, None]
 
 
 def test_numbers_print_as_shortest_decimals(spark):

@@ -22,10 +22,15 @@ def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is a JSON object, else NULL (bad syntax, arrays, scalars).
 
     The parser ignores what follows the first value. The text is therefore parsed as the
-    value of a key, where more text or a second object breaks the syntax.
+    first element of an array with a hash of the text behind it: any more text, also text
+    that closes the array early, keeps the hash from being the second element.
     """
-    parsed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(text.rlike(OBJECT_START), F.try_variant_get(parsed, "$.value", "variant"))
+    mark = F.xxhash64(text)
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    # Bound to a lambda's argument, the array is parsed once for both of its elements.
+    first = F.transform(F.array(F.try_variant_get(array, "$", "array<variant>")),
+                        lambda a: F.when(F.try_variant_get(F.get(a, 1), "$", "bigint") == mark, F.get(a, 0)))
+    return F.when(text.rlike(OBJECT_START), F.get(first, 0))
 
 
 def field(v: Column, path: str) -> Column:
