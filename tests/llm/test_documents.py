@@ -147,6 +147,22 @@ def test_leaks_also_when_reworded(spark, documents, texts):
     assert {(r.doc_id, r.item_id) for r in leaks} == {(900, 0), (901, 1)}
 
 
+def test_reworded_leak_in_a_third_of_all_documents(spark):
+    item = " ".join(rng.sample(WORDS[:200], 30))
+    rows = []
+    for i in range(600):
+        words = item.split()
+        for at in rng.sample((2, 7, 12, 17, 22), 4):  # each replaced word stays in some of the leaks
+            words[at] = rng.choice(WORDS[200:])
+        around = [" ".join(rng.choices(WORDS[200:], k=40)) for _ in range(2)]
+        rows.append((i, f"{around[0]} {' '.join(words)} {around[1]}" if i % 3 == 0 else " ".join(around)))
+    for at in (4, 14, 24):  # and these in none
+        item = " ".join(f"rare{at}" if n == at else w for n, w in enumerate(item.split()))
+    benchmark = spark.createDataFrame([(1, item), (2, " ".join(rng.choices(WORDS, k=30)))], "item_id long, text string")
+    leaks = decontamination.find_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(i, 1) for i in range(0, 600, 3)}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     # Made-up insults mark toxic texts; signs after every word mark poor ones.

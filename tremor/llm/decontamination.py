@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,26 +31,19 @@ class Item:
 def _read_items(rows: list) -> tuple[list[Item], dict[str, int], int]:
     """Items as term numbers, the numbering, and the longest item's words.
 
-    Words that many items share tell nothing apart and are no terms, unless an item would
-    be left with too few. The answer is an item's last sentence.
+    Every word is a term, however common: a leak that stands in many documents makes its own
+    words common. The answer is an item's last sentence.
     """
-    texts = {r.item_id: r.text.lower() for r in rows}
-    spread = Counter(w for t in texts.values() for w in set(WORD.findall(t)))
-    common = {w for w, n in spread.items() if n > max(3, len(texts) // 50)}
     numbers: dict[str, int] = {}
     items, longest = [], 1
-    for item_id, text in texts.items():
-        words = WORD.findall(text)
-        telling = [w for w in words if w not in common]
-        if len(set(telling)) < LEAST_TERMS:
-            telling = words
-        if not telling:
+    for r in rows:
+        text = r.text.lower()
+        terms = [numbers.setdefault(w, len(numbers)) for w in WORD.findall(text)]
+        if not terms:
             continue
-        terms = [numbers.setdefault(w, len(numbers)) for w in telling]
         last = re.split(r"[.?!]\s+", text.strip())[-1]
-        answer = {numbers[w] for w in WORD.findall(last) if w in numbers} & set(terms)
-        items.append(Item(item_id, terms, answer))
-        longest = max(longest, len(words))
+        items.append(Item(r.item_id, terms, {numbers[w] for w in WORD.findall(last)}))
+        longest = max(longest, len(terms))
     return items, numbers, longest
 
 
@@ -79,18 +71,13 @@ def _find_terms(numbers: dict[str, int]):
     return find
 
 
-def _weigh(items: list[Item], documents_with: np.ndarray) -> tuple[list[Item], np.ndarray]:
-    """Inverse document frequencies, and the items without terms of weight 0.
+def _weigh(documents_with: np.ndarray) -> np.ndarray:
+    """Inverse document frequencies, plus 1 so that words of all documents count too.
 
-    Terms that over a hundredth of all documents use weigh nothing, unless an item has too few others.
+    Words that no document uses weigh nothing: they cannot tell passages apart, and would only
+    push a reworded item away from all of them. They still count in the overlap.
     """
-    weights = np.log((documents_with[-1] + 2) / (documents_with[:-1] + 1)) + 1e-3
-    telling = documents_with[:-1] <= max(10, documents_with[-1] / 100)
-    for item in items:
-        if telling[list(set(item.terms))].sum() < LEAST_TERMS:
-            telling[item.terms] = True
-    weights[~telling] = 0
-    return [Item(i.item_id, [t for t in i.terms if telling[t]], {t for t in i.answer if telling[t]}) for i in items], weights
+    return np.where(documents_with[:-1] > 0, np.log((documents_with[-1] + 1) / (documents_with[:-1] + 1)) + 1, 0)
 
 
 class Passages:
@@ -103,8 +90,6 @@ class Passages:
         base = ends[0]
         place = lists.values.to_numpy()[base:ends[-1]].astype(np.int64)
         term = batch.column(2).values.to_numpy()[batch.column(2).offsets.to_numpy()[0]:][:len(place)]
-        telling = weights[term] > 0
-        document, place, term = document[telling], place[telling], term[telling]
         half = place // stride
         number = np.concatenate((document << 32 | half + 1, document << 32 | half))  # a passage covers two strides
         order = np.argsort(number, kind="stable")
@@ -123,7 +108,7 @@ class Passages:
     def __len__(self) -> int:
         return len(self.document)
 
-    def slices(self, passages: int = 1024):
+    def slices(self, passages: int = 256):
         for at in range(0, len(self), passages):
             until = min(len(self), at + passages)
             yield at, slice(self.starts[at], self.starts[until])
@@ -255,9 +240,9 @@ def _find_block(spark: SparkSession, documents: DataFrame, rows: list, cosine: f
     documents_with = np.zeros(len(numbers) + 1)
     for r in counted:
         documents_with[r.pos] = r.documents
-    items, weights = _weigh(items, documents_with)
+    weights = _weigh(documents_with)
     occurrences = table.filter("doc_id is not null").select("doc_id", "places", "terms")
-    if not items:
+    if not weights.any():
         return spark.createDataFrame([], "doc_id long, item_id long, first_word long, cosine double, overlap double")
     basis = _latent_basis(occurrences, items, weights, longest)
     return occurrences.mapInArrow(_compare(items, weights, basis, longest, cosine, shared),
