@@ -163,6 +163,14 @@ def test_reworded_leak_in_a_third_of_all_documents(spark):
     assert {(r.doc_id, r.item_id) for r in leaks} == {(i, 1) for i in range(0, 600, 3)}
 
 
+def test_items_listed_one_after_another_beside_a_long_one(spark):
+    items = {i: " ".join(rng.choices(WORDS, k=n)) for i, n in enumerate([15] * 5 + [40] * 50 + [1000])}
+    docs = [(1, " ".join(items[i] for i in rng.sample(range(55), 55))), (2, " ".join(rng.choices(WORDS, k=2000))), (3, items[55])]
+    leaks = decontamination.find_leaks(spark, spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame([*items.items()], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(1, i) for i in range(55)} | {(3, 55)}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     # Made-up insults mark toxic texts; signs after every word mark poor ones.

@@ -17,8 +17,8 @@ WORD = re.compile(r"\w+")
 #: Items searched for together; a larger benchmark is searched in several blocks.
 BLOCK_ITEMS = 400
 OCCURRENCES = "doc_id long, places array<int>, terms array<int>, documents array<long>"
-#: So many terms of one item must stand close together before a passage is compared.
-LEAST_TERMS = 3
+#: Stretches of text worked on at once.
+SLICE = 1024
 
 
 @dataclass
@@ -28,14 +28,14 @@ class Item:
     answer: set[int]
 
 
-def _read_items(rows: list) -> tuple[list[Item], dict[str, int], int]:
-    """Items as term numbers, the numbering, and the longest item's words.
+def _read_items(rows: list) -> tuple[list[Item], dict[str, int]]:
+    """Items as term numbers, and the numbering.
 
     Every word is a term, however common: a leak that stands in many documents makes its own
     words common. The answer is an item's last sentence.
     """
     numbers: dict[str, int] = {}
-    items, longest = [], 1
+    items = []
     for r in rows:
         text = r.text.lower()
         terms = [numbers.setdefault(w, len(numbers)) for w in WORD.findall(text)]
@@ -43,8 +43,7 @@ def _read_items(rows: list) -> tuple[list[Item], dict[str, int], int]:
             continue
         last = re.split(r"[.?!]\s+", text.strip())[-1]
         items.append(Item(r.item_id, terms, {numbers[w] for w in WORD.findall(last)}))
-        longest = max(longest, len(terms))
-    return items, numbers, longest
+    return items, numbers
 
 
 def _find_terms(numbers: dict[str, int]):
@@ -62,7 +61,7 @@ def _find_terms(numbers: dict[str, int]):
                 terms = terms[places]
                 documents[np.unique(terms)] += 1
                 documents[-1] += 1
-                if len(places) >= LEAST_TERMS:
+                if len(places):
                     for column, value in zip(rows, (doc_id.as_py(), places.astype(np.int32), terms)):
                         column.append(value)
             yield pa.record_batch([*(pa.array(c, t) for c, t in zip(rows, schema.types)), pa.nulls(len(rows[0]), schema.types[3])],
@@ -80,44 +79,38 @@ def _weigh(documents_with: np.ndarray) -> np.ndarray:
     return np.where(documents_with[:-1] > 0, np.log((documents_with[-1] + 1) / (documents_with[:-1] + 1)) + 1, 0)
 
 
-class Passages:
-    """Overlapping passages of the documents of a batch, as weighted terms."""
-
-    def __init__(self, batch: pa.RecordBatch, weights: np.ndarray, stride: int):
-        lists = batch.column(1)
-        ends = lists.offsets.to_numpy()
-        document = np.repeat(np.arange(batch.num_rows), np.diff(ends))
-        base = ends[0]
-        place = lists.values.to_numpy()[base:ends[-1]].astype(np.int64)
-        term = batch.column(2).values.to_numpy()[batch.column(2).offsets.to_numpy()[0]:][:len(place)]
-        half = place // stride
-        number = np.concatenate((document << 32 | half + 1, document << 32 | half))  # a passage covers two strides
-        order = np.argsort(number, kind="stable")
-        number, place, term = number[order], np.tile(place, 2)[order], np.tile(term, 2)[order]
-        starts = np.flatnonzero(np.concatenate(([True], number[1:] != number[:-1]))) if len(number) else np.empty(0, int)
-        sizes = np.diff(np.concatenate((starts, [len(number)])))
-        full = sizes >= LEAST_TERMS
-        keep = np.repeat(full, sizes)
-        self.term, self.place = term[keep], place[keep]
-        self.starts = np.concatenate(([0], np.cumsum(sizes[full])))
-        self.document = number[starts[full]] >> 32
-        self.row = np.repeat(np.arange(len(self.document)), sizes[full])
-        weight = weights[self.term]
-        self.weight = weight / np.sqrt(np.bincount(self.row, weight**2, len(self.document)) + 1e-12)[self.row]
+class Stretches:
+    """The terms of a batch's documents, cut into stretches of so many words that follow each other.
+
+    ``gap`` empty stretches stand before each document, so that no passage of so many holds terms of two.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, words: int, gap: int = 0):
+        ends = batch.column(1).offsets.to_numpy()
+        self.place = batch.column(1).values.to_numpy()[ends[0]:ends[-1]]
+        offsets = batch.column(2).offsets.to_numpy()
+        self.term = batch.column(2).values.to_numpy()[offsets[0]:offsets[-1]]
+        lengths = self.place[ends[1:] - ends[0] - 1] // words + 1 + gap  # no list is empty
+        self.document = np.repeat(np.arange(batch.num_rows), lengths)
+        first = np.cumsum(lengths) - lengths + gap
+        own = np.repeat(first, np.diff(ends)) + self.place // words
+        self.starts = np.concatenate(([0], np.cumsum(np.bincount(own, minlength=len(self.document)))))
 
     def __len__(self) -> int:
         return len(self.document)
 
-    def slices(self, passages: int = 256):
-        for at in range(0, len(self), passages):
-            until = min(len(self), at + passages)
-            yield at, slice(self.starts[at], self.starts[until])
+    def sums(self, rows: np.ndarray, at: int, until: int) -> np.ndarray:
+        """For each stretch from ``at`` to ``until`` the sum of its terms' rows."""
+        starts = self.starts[at:until + 1]
+        total = np.zeros((until - at, rows.shape[1]), rows.dtype)
+        full = np.flatnonzero(np.diff(starts))
+        if len(full):
+            total[full] = np.add.reduceat(rows[self.term[starts[0]:starts[-1]]], starts[full] - starts[0], axis=0)
+        return total
 
-    def project(self, part: slice, basis: np.ndarray) -> np.ndarray:
-        """The part's passages in the space that the columns of ``basis`` span."""
-        rows = basis[self.term[part]] * self.weight[part, None]
-        own = self.row[part]
-        return np.add.reduceat(rows, np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1]))), axis=0)
+    def running_sums(self, rows: np.ndarray, at: int, until: int) -> np.ndarray:
+        """Sums over the stretches from ``at`` to each later one; their differences are the sums of passages."""
+        return np.cumsum(np.vstack((np.zeros((1, rows.shape[1]), rows.dtype), self.sums(rows, at, until))), axis=0, dtype=rows.dtype)
 
 
 def _item_matrix(items: list[Item], weights: np.ndarray) -> np.ndarray:
@@ -127,7 +120,7 @@ def _item_matrix(items: list[Item], weights: np.ndarray) -> np.ndarray:
     return matrix / np.sqrt((matrix**2).sum(axis=1, keepdims=True) + 1e-12)
 
 
-def _latent_basis(occurrences: DataFrame, items: list[Item], weights: np.ndarray, stride: int) -> np.ndarray:
+def _latent_basis(occurrences: DataFrame, items: list[Item], weights: np.ndarray) -> np.ndarray:
     """Leading right singular vectors of the TF-IDF matrix of all passages, by a randomised range finder.
 
     Partitions multiply their passages with a random matrix and back; blocks of terms add up the
@@ -137,18 +130,27 @@ def _latent_basis(occurrences: DataFrame, items: list[Item], weights: np.ndarray
     matrix = _item_matrix(items, weights)
     rank = min(len(items), len(weights))
     random = np.random.default_rng(11).normal(size=(len(weights), rank)).astype(np.float32)
+    weighted = (random * weights[:, None]).astype(np.float32)
+    words = 2 * int(np.median([len(i.terms) for i in items]))
     block = 256
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(weights), rank), np.float32)
         for batch in batches:
-            passages = Passages(batch, weights, stride)
-            for at, part in passages.slices():
-                back = passages.project(part, random)[passages.row[part] - at] * passages.weight[part, None]
-                order = np.argsort(passages.term[part], kind="stable")
-                term = passages.term[part][order]
-                first = np.flatnonzero(np.concatenate(([True], term[1:] != term[:-1])))
-                total[term[first]] += np.add.reduceat(back[order], first, axis=0)
+            passages = Stretches(batch, words)
+            for at in range(0, len(passages), SLICE):
+                until = min(len(passages), at + SLICE)
+                part = slice(passages.starts[at], passages.starts[until])
+                row = np.repeat(np.arange(until - at), np.diff(passages.starts[at:until + 1]))
+                term = passages.term[part]
+                squares = np.bincount(row, weights[term]**2, until - at)
+                back = passages.sums(weighted, at, until) / (squares[:, None] + 1e-12).astype(np.float32)
+                order = np.argsort(term, kind="stable")
+                term, row = term[order], row[order]
+                first = np.flatnonzero(np.diff(term, prepend=-1))
+                if len(first):
+                    total[term[first]] += np.add.reduceat(back[row], first, axis=0)
+        total *= weights[:, None]
         if total.any():
             parts = [total[i:i + block].tobytes() for i in range(0, len(total), block)]
             yield pa.record_batch([pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], names=["block", "total"])
@@ -181,25 +183,67 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-def _compare(items: list[Item], weights: np.ndarray, basis: np.ndarray, stride: int, cosine: float, shared: float):
+def _passage_sizes(items: list[Item], words: int) -> list[tuple[int, int, slice]]:
+    """Passages to cut, as their stretches of ``words`` words, the step between them, and the items they are for.
+
+    Items, sorted by length, of about one length share passages. The shorter ones just hold such an item wherever
+    it begins, so that other items beside it do not drown it; the longer ones hold it when words were put in.
+    """
+    lengths = np.array([len(i.terms) for i in items])
+    kinds = np.round(2 * np.log2(lengths))
+    sizes = []
+    for kind in np.unique(kinds):
+        own = slice(int(np.searchsorted(kinds, kind)), int(np.searchsorted(kinds, kind, "right")))
+        longest = int(lengths[own].max())
+        for held, part in ((longest, 4), (2 * longest, 2)):
+            step = max(1, longest // (part * words))
+            sizes.append((-(-(held - 1) // words) + step, step, own))
+    return sizes
+
+
+def _compare(items: list[Item], weights: np.ndarray, basis: np.ndarray, cosine: float, shared: float):
+    """Passages that repeat or reword an item.
+
+    A passage can only overlap enough if enough of its terms are the item's at all. That is counted
+    for all pairs; the cosine and the common subsequence are found for those that pass.
+    """
+    items = sorted(items, key=lambda i: len(i.terms))  # items of one length stand side by side
     known = _item_matrix(items, weights) @ basis
-    known /= np.linalg.norm(known, axis=1, keepdims=True) + 1e-12
+    known = (known / (np.linalg.norm(known, axis=1, keepdims=True) + 1e-12)).astype(np.float32)
+    weighted = (basis * weights[:, None]).astype(np.float32)
+    least = np.array([shared * len(i.terms) for i in items])
+    holds = np.zeros((len(weights), len(items)), np.int32)
+    for number, item in enumerate(items):
+        holds[item.terms, number] = 1
+    words = max(4, len(items[0].terms) // 2)
+    sizes = _passage_sizes(items, words)
+    widest = max(size for size, *_ in sizes)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            passages, found = Passages(batch, weights, stride), []
-            ids = batch.column(0).to_numpy()
-            for at, part in passages.slices():
-                latent = passages.project(part, basis)
-                near = latent @ known.T / (np.linalg.norm(latent, axis=1, keepdims=True) + 1e-12)
-                for row, number in zip(*np.nonzero(near >= cosine)):
-                    own = slice(passages.starts[at + row], passages.starts[at + row + 1])
-                    terms, item = passages.term[own].tolist(), items[number]
-                    overlap = common_subsequence(item.terms, terms) / len(item.terms)
-                    answered = len(item.answer.intersection(terms)) >= len(item.answer) / 2
-                    if overlap >= shared and answered:
-                        found.append((int(ids[passages.document[at + row]]), item.item_id, int(passages.place[own][0]),
-                                      float(near[row, number]), overlap))
+            stretches, found = Stretches(batch, words, widest), []
+            ids, starts = batch.column(0).to_numpy(), stretches.starts
+            for at in range(0, len(stretches), SLICE):
+                until = min(len(stretches), at + SLICE + widest)
+                held, latent = stretches.running_sums(holds, at, until), stretches.running_sums(weighted, at, until)
+                for size, step, own in sizes:
+                    last = min(SLICE, until - at - size + 1)
+                    rows, numbers = np.nonzero(held[size:size + last:step, own] - held[:last:step, own] >= least[own])
+                    if not len(rows):
+                        continue
+                    passages, row = np.unique(rows, return_inverse=True)
+                    inside = latent[passages * step + size] - latent[passages * step]
+                    near = (inside @ known[own].T / (np.linalg.norm(inside, axis=1, keepdims=True) + 1e-6))[row, numbers]
+                    for pair in np.flatnonzero(near >= cosine):
+                        begin, item = at + rows[pair] * step, items[own.start + numbers[pair]]
+                        part = slice(starts[begin], starts[begin + size])
+                        terms = stretches.term[part].tolist()
+                        if len(item.answer.intersection(terms)) < len(item.answer) / 2:
+                            continue
+                        overlap = common_subsequence(item.terms, terms) / len(item.terms)
+                        if overlap >= shared:
+                            found.append((int(ids[stretches.document[begin]]), item.item_id, int(stretches.place[part][0]),
+                                          float(near[pair]), overlap))
             columns = zip(*found) if found else [[]] * 5
             types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
@@ -230,7 +274,7 @@ def find_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame,
 
 
 def _find_block(spark: SparkSession, documents: DataFrame, rows: list, cosine: float, shared: float) -> DataFrame:
-    items, numbers, longest = _read_items(rows)
+    items, numbers = _read_items(rows)
     path = new_work_dir(spark, "benchmark-terms")
     (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
      .mapInArrow(_find_terms(numbers), OCCURRENCES).write.mode("overwrite").parquet(path))
@@ -244,8 +288,8 @@ def _find_block(spark: SparkSession, documents: DataFrame, rows: list, cosine: f
     occurrences = table.filter("doc_id is not null").select("doc_id", "places", "terms")
     if not weights.any():
         return spark.createDataFrame([], "doc_id long, item_id long, first_word long, cosine double, overlap double")
-    basis = _latent_basis(occurrences, items, weights, longest)
-    return occurrences.mapInArrow(_compare(items, weights, basis, longest, cosine, shared),
+    basis = _latent_basis(occurrences, items, weights)
+    return occurrences.mapInArrow(_compare(items, weights, basis, cosine, shared),
                                   "doc_id long, item_id long, first_word long, cosine double, overlap double")
 
 
