@@ -171,6 +171,17 @@ def test_items_listed_one_after_another_beside_a_long_one(spark):
     assert {(r.doc_id, r.item_id) for r in leaks} == {(1, i) for i in range(55)} | {(3, 55)}
 
 
+@pytest.mark.parametrize("end", [".", ". ..."])
+def test_answer_of_common_words(spark, end):
+    questions = {i: " ".join(rng.choices(WORDS, k=20)) for i in range(8)}
+    answer = "it was all of them"
+    benchmark = [(i, f"{q}. {answer}{end}") for i, q in questions.items()]
+    docs = [(1, f"{questions[1]}. {answer}"), (2, questions[2]), *((i, answer) for i in range(10, 40))]
+    leaks = decontamination.find_leaks(spark, spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(1, 1)}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     # Made-up insults mark toxic texts; signs after every word mark poor ones.

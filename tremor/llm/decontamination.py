@@ -32,7 +32,7 @@ def _read_items(rows: list) -> tuple[list[Item], dict[str, int]]:
     """Items as term numbers, and the numbering.
 
     Every word is a term, however common: a leak that stands in many documents makes its own
-    words common. The answer is an item's last sentence.
+    words common. The answer is an item's last sentence that has words.
     """
     numbers: dict[str, int] = {}
     items = []
@@ -41,7 +41,7 @@ def _read_items(rows: list) -> tuple[list[Item], dict[str, int]]:
         terms = [numbers.setdefault(w, len(numbers)) for w in WORD.findall(text)]
         if not terms:
             continue
-        last = re.split(r"[.?!]\s+", text.strip())[-1]
+        last = [s for s in re.split(r"[.?!]\s+", text) if WORD.search(s)][-1]
         items.append(Item(r.item_id, terms, {numbers[w] for w in WORD.findall(last)}))
     return items, numbers
 
