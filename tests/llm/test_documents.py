@@ -165,10 +165,11 @@ def test_reworded_leak_in_a_third_of_all_documents(spark):
 
 def test_items_listed_one_after_another_beside_a_long_one(spark):
     items = {i: " ".join(rng.choices(WORDS, k=n)) for i, n in enumerate([15] * 5 + [40] * 50 + [1000])}
-    docs = [(1, " ".join(items[i] for i in rng.sample(range(55), 55))), (2, " ".join(rng.choices(WORDS, k=2000))), (3, items[55])]
-    leaks = decontamination.find_leaks(spark, spark.createDataFrame(docs, "doc_id long, text string"),
+    docs = [(1, " ".join(items[i] for i in rng.sample(range(55), 55))), (2, " ".join(rng.choices(WORDS, k=2000))), (3, items[55]),
+            *((10 + n, " ".join(rng.choices(WORDS, k=n)) + " " + items[7]) for n in range(12))]
+    leaks = decontamination.find_leaks(spark, spark.createDataFrame(docs, "doc_id long, text string").repartition(20, "doc_id"),
                                        spark.createDataFrame([*items.items()], "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id) for r in leaks} == {(1, i) for i in range(55)} | {(3, 55)}
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(1, i) for i in range(55)} | {(3, 55)} | {(10 + n, 7) for n in range(12)}
 
 
 @pytest.mark.parametrize("end", [".", ". ..."])
@@ -182,6 +183,13 @@ def test_answer_of_common_words(spark, end):
     assert {(r.doc_id, r.item_id) for r in leaks} == {(1, 1)}
 
 
+def test_partial_matrices_are_added_in_two_steps(spark):
+    rows = [(b, p // 8, np.full(4, p + b, np.float32).tobytes()) for b in range(3) for p in range(40)]
+    sums = decontamination._add_blocks(spark.createDataFrame(rows, decontamination.PARTIAL))
+    assert {r.block: np.frombuffer(r.total, np.float32).tolist() for r in sums.collect()} == {b: [780 + 40 * b] * 4 for b in range(3)}
+    assert sums._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInPandas") == 2
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     # Made-up insults mark toxic texts; signs after every word mark poor ones.

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,9 @@ WORD = re.compile(r"\w+")
 #: Items searched for together; a larger benchmark is searched in several blocks.
 BLOCK_ITEMS = 400
 OCCURRENCES = "doc_id long, places array<int>, terms array<int>, documents array<long>"
+PARTIAL = "block long, partitions long, total binary"
+#: Partitions whose partial matrices are added up together.
+PARTITIONS_ADDED = 64
 #: Stretches of text worked on at once.
 SLICE = 1024
 
@@ -82,7 +86,7 @@ def _weigh(documents_with: np.ndarray) -> np.ndarray:
 class Stretches:
     """The terms of a batch's documents, cut into stretches of so many words that follow each other.
 
-    ``gap`` empty stretches stand before each document, so that no passage of so many holds terms of two.
+    ``gap`` empty stretches stand before each document and after the last, so that no passage of so many holds terms of two.
     """
 
     def __init__(self, batch: pa.RecordBatch, words: int, gap: int = 0):
@@ -91,8 +95,9 @@ class Stretches:
         offsets = batch.column(2).offsets.to_numpy()
         self.term = batch.column(2).values.to_numpy()[offsets[0]:offsets[-1]]
         lengths = self.place[ends[1:] - ends[0] - 1] // words + 1 + gap  # no list is empty
-        self.document = np.repeat(np.arange(batch.num_rows), lengths)
         first = np.cumsum(lengths) - lengths + gap
+        lengths[-1:] += gap
+        self.document = np.repeat(np.arange(batch.num_rows), lengths)
         own = np.repeat(first, np.diff(ends)) + self.place // words
         self.starts = np.concatenate(([0], np.cumsum(np.bincount(own, minlength=len(self.document)))))
 
@@ -120,6 +125,17 @@ def _item_matrix(items: list[Item], weights: np.ndarray) -> np.ndarray:
     return matrix / np.sqrt((matrix**2).sum(axis=1, keepdims=True) + 1e-12)
 
 
+def _add_blocks(partial: DataFrame) -> DataFrame:
+    """Sums of partial matrices by block, first within groups of partitions, so that no task holds those of all."""
+    def add(pdf):
+        total = np.zeros(len(pdf["total"].iloc[0]) // 4)
+        for part in pdf["total"]:
+            total += np.frombuffer(part, np.float32)
+        return pdf.iloc[:1].assign(total=[total.astype(np.float32).tobytes()])
+
+    return partial.groupBy("block", "partitions").applyInPandas(add, PARTIAL).groupBy("block").applyInPandas(add, PARTIAL)
+
+
 def _latent_basis(occurrences: DataFrame, items: list[Item], weights: np.ndarray) -> np.ndarray:
     """Leading right singular vectors of the TF-IDF matrix of all passages, by a randomised range finder.
 
@@ -153,14 +169,11 @@ def _latent_basis(occurrences: DataFrame, items: list[Item], weights: np.ndarray
         total *= weights[:, None]
         if total.any():
             parts = [total[i:i + block].tobytes() for i in range(0, len(total), block)]
-            yield pa.record_batch([pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], names=["block", "total"])
+            group = pa.array([TaskContext.get().partitionId() // PARTITIONS_ADDED] * len(parts), pa.int64())
+            yield pa.record_batch([pa.array(range(len(parts)), pa.int64()), group, pa.array(parts, pa.binary())],
+                                  names=["block", "partitions", "total"])
 
-    def add(pdf):
-        total = sum(np.frombuffer(t, np.float32).astype(float) for t in pdf["total"])
-        return pdf.iloc[:1].assign(total=[total.astype(np.float32).tobytes()])
-
-    schema = "block long, total binary"
-    sums = occurrences.mapInArrow(multiply, schema).groupBy("block").applyInPandas(add, schema).collect()  # terms x rank numbers
+    sums = _add_blocks(occurrences.mapInArrow(multiply, PARTIAL)).collect()  # terms x rank numbers
     product = np.zeros((len(weights), rank))
     for r in sums:
         part = np.frombuffer(r.total, np.float32).reshape(-1, rank)
@@ -227,7 +240,9 @@ def _compare(items: list[Item], weights: np.ndarray, basis: np.ndarray, cosine:
                 until = min(len(stretches), at + SLICE + widest)
                 held, latent = stretches.running_sums(holds, at, until), stretches.running_sums(weighted, at, until)
                 for size, step, own in sizes:
-                    last = min(SLICE, until - at - size + 1)
+                    last = max(0, min(SLICE, until - at - size + 1))
+                    if not last:  # only empty stretches are left
+                        continue
                     rows, numbers = np.nonzero(held[size:size + last:step, own] - held[:last:step, own] >= least[own])
                     if not len(rows):
                         continue
