@@ -1,6 +1,6 @@
 """Locally consistent parsing of word sequences by recompression.
 
-Each level names runs of one symbol, then pairs of neighbours, by a hash of what they hold.
+Runs of one word are named once, then each level names pairs of neighbours, by a hash of what they hold.
 Which pairs are joined depends on one bit of either neighbour, so equal stretches of words are
 parsed alike wherever they occur, except near their ends. Every symbol carries the extent of
 the words that settled it; in any text that holds these words, the same symbol arises there.
