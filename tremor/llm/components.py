@@ -34,7 +34,7 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         links = (down.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(low.select("a", F.col("low").alias("b")))
                  .filter("a != b").distinct().checkpoint())
-        state = links.agg(F.count("*"), F.sum("b"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
         before = state
