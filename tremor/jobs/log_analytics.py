@@ -23,7 +23,7 @@ HALF_HOUR_US = 1_800_000_000
 
 def type_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed flat events of the log with longitude ``x`` and latitude ``y``; the input of every analysis."""
-    return ev.type_events(read_event_log(spark, base_dir)).select(*TYPED_EVENT_COLUMNS)
+    return ev.type_events(read_event_log(spark, base_dir), wide=True).select(*TYPED_EVENT_COLUMNS)
 
 
 TYPE_EVENTS_SQL = f"""WITH {TYPED_CTE}

@@ -63,14 +63,21 @@ def typed_fields(v: Column) -> list[Column]:
     ]
 
 
-def type_events(log: DataFrame, dedupe: bool = True) -> DataFrame:
+def type_events(log: DataFrame, dedupe: bool = True, wide: bool = False) -> DataFrame:
     """Typed flat events, one per distinct decodable record (value is a JSON object).
 
     Absent fields are null and unknown ones ignored. Numbers come from JSON numbers
     or decimal text; coordinates only from an array; times from ISO-8601 text.
     ``x`` and ``y`` are the first two coordinates (longitude, latitude).
+
+    Copies of a record are removed by its key. Jobs that keep most fields set ``wide``: records
+    then move to their key before they are parsed, which spreads the parsing over all tasks.
+    Others parse first, so that only the few fields they need are moved.
     """
     records = as_text_records(log)
+    if dedupe and wide:
+        records = distinct_records(records.repartition(*RECORD_ID))
+        dedupe = False
     parsed = records.select("topic", "partition", "offset", "record_ts", parse_object(F.col("value")).alias("v"))
     # The decodable flag is filtered after de-duplication: a filter on the parse
     # itself would be pushed below the projection and parse every value twice.
