@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["event_log", "feed_messages", "notification_files", "consumer_offsets", "intensity_pairs"]
+TABLES = ["event_log", "feed_messages", "notification_files", "consumer_offsets", "intensity_pairs", "pages"]
 
 
 def data_dir(scale: str) -> str:

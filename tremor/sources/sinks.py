@@ -6,7 +6,7 @@ from functools import reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -48,3 +48,8 @@ def write_batch_idempotent(df: DataFrame, path: str, batch_id: int) -> None:
     overwriting its folder keeps the output exactly-once.
     """
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What ``write_batch_idempotent`` wrote to ``path``, all micro-batches together."""
+    return spark.read.schema(schema).parquet(path).drop("batch_id")
