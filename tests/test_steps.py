@@ -6,11 +6,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, flat_event, land_log_file
+from tests.builders import at, feed_frame, flat_event, land_log_file, log_frame, log_rows, notification
 from tests.compare import assert_same_rows
+from tremor.jobs import delivery, feed
+from tremor.schemas import LOG_RECORD_SCHEMA
+from tremor.sources.results import read_results
 from tremor.sources.sinks import read_batches, write_batch_idempotent
 from tremor.sources.tables import stream_event_log
 from tremor.streaming import group_epicenter as ge
+from tremor.streaming import jobs, late_drops
 from tremor.streaming import mean_runs as mr
 
 SIZE, SLIDE = 60, 5
@@ -115,3 +119,40 @@ def test_a_group_stopped_between_result_and_commit(spark, tmp_path):
                                               (ge.stream_group_epicenter, ge.STREAM_GROUP_EPICENTER_SQL)])
 def test_streams_match_their_statements(spark, sf0001, query, statement):
     assert_same_rows(query(spark, sf0001), statement, sf0001)
+
+
+def test_late_records_are_counted_for_every_stream(spark, tmp_path):
+    # In slices of arrival, the second half of the log holds one record behind the clock of the first.
+    records = [(0, i, at(t), flat_event(f"q{i}", 1.0, 1.0)) for i, t in enumerate([0, 4000, 20000, 20001, 2000, 19000, 20001.001, 30000])]
+    spark.createDataFrame(log_rows(records), LOG_RECORD_SCHEMA).write.parquet(f"{tmp_path}/event_log.parquet")
+    updates = ["2024-01-01T05:00:00Z", "2024-01-01T06:00:00Z", "2024-01-01T05:10:00Z", "2024-01-01T06:10:00Z"]
+    feed_frame(spark, [notification(lastupdate=u) for u in updates]).write.parquet(f"{tmp_path}/feed_messages.parquet")
+    counts = late_drops.late_drop_counts(spark, str(tmp_path), slices=2).collect()
+    assert {(r["job"], r["batch_id"]): (r["input_rows"], r["late"], r["dropped"]) for r in counts} == {
+        ("stream_window_centroid", 0): (4, 0, 0), ("stream_window_centroid", 1): (4, 2, 2),
+        ("stream_window_count_job", 0): (4, 0, 0), ("stream_window_count_job", 1): (4, 2, 2),
+        ("stream_window_mean_job", 0): (4, 0, 0), ("stream_window_mean_job", 1): (4, 2, 1),
+        ("stream_epicenter_job", 0): (2, 0, 0), ("stream_epicenter_job", 1): (2, 1, 1)}
+
+
+def test_a_repair_corrects_what_the_stream_wrote(spark, tmp_path):
+    records = [(0, 0, at(60), flat_event("a", 1.0, 0.0)), (0, 1, at(4000), flat_event("b", 5.0, 0.0)), (0, 2, at(120), flat_event("late", 3.0, 0.0)),
+               (0, 3, at(9000), flat_event("c", 7.0, 0.0))]
+    os.makedirs(f"{tmp_path}/landing")
+    for i, part in enumerate((records[:2], records[2:])):
+        land_log_file(f"{tmp_path}/landing/{i}.parquet", part)
+        streamed, _ = jobs.run_log_window_job(spark, f"{tmp_path}/landing", jobs.centroid_stream, f"{tmp_path}/out", None)
+    means = lambda rows: sorted((r["n"], r["avg_x"]) for r in rows.collect())
+    assert means(streamed) == [(1, 1.0), (1, 5.0)]
+    log_frame(spark, records).write.parquet(f"{tmp_path}/event_log.parquet")
+    assert means(delivery.repair_late_windows(spark, str(tmp_path), f"{tmp_path}/out/results")) == [(2, 2.0)]
+    assert means(read_results(spark, f"{tmp_path}/out/results", streamed.schema)) == [(1, 5.0), (2, 2.0)]
+
+
+def test_a_job_run_again_replaces_its_results(spark, tmp_path):
+    messages = [notification(f"q{i}", lastupdate=f"2024-01-01T0{i % 3}:00:00Z") for i in range(7)]
+    for n in (4, 7, 7):
+        feed_frame(spark, messages[:n]).write.mode("overwrite").parquet(f"{tmp_path}/feed_messages.parquet")
+        out = feed.epicenter_job(spark, str(tmp_path), f"{tmp_path}/out")
+        assert sum(r["n"] for r in out.collect()) == n and out.count() == 3
+        assert spark.read.parquet(f"{tmp_path}/out/records").count() == n

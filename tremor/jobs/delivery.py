@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.functions.times import parse_iso_time, utc_date
+from tremor.functions.times import parse_iso_time
 from tremor.jobs.duckdb_sql import RECORDS_CTE, TYPED_CTE, iso_time, window_end, window_start
 from tremor.jobs.feed import FEED_VALIDATED_CTE
 from tremor.operators import aggregates as agg
@@ -16,6 +16,7 @@ from tremor.operators import offsets as off
 from tremor.operators.percentiles import exact_percentiles
 from tremor.operators.revisions import redelivered_records as redeliveries
 from tremor.session import new_work_dir
+from tremor.sources.results import replace_rows
 from tremor.sources.tables import read_event_log, read_feed_messages, read_table
 
 HALF_HOUR_US = 1_800_000_000
@@ -130,32 +131,14 @@ def window_means_with_late(log: DataFrame) -> DataFrame:
     return out.select("window_start", "window_end", "n", "late_n", "avg_x", "avg_y")
 
 
-def overwrite_days(rows: DataFrame, table_path: str) -> None:
-    """Replace the days present in ``rows`` in a result table partitioned by UTC window date.
-
-    Only those date partitions are rewritten (dynamic partition overwrite); a day is
-    the unit so the table keeps a few dozen files a month instead of one per window.
-    """
-    dated = rows.withColumn("window_date", utc_date(F.col("window_start")))
-    (dated.repartition("window_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("window_date").parquet(table_path))
-
-
 def repair_late_windows(spark: SparkSession, base_dir: str, result_table: str | None = None) -> DataFrame:
     """Recompute from a full replay the 30-minute means of windows holding late records.
 
-    The days holding such windows are rewritten in the result table from the replay
-    (every window of those days, so the day partitions stay complete); the windows
-    with late points are returned.
+    They replace the rows of these windows in ``result_table``, such as the one that the stream of the same means
+    writes; its other windows stay as they are. Returns the corrected windows with their number of late points.
     """
     table = result_table or f"{new_work_dir(spark, 'window-means')}/results"
-    # One row per window: small enough to keep for the two uses below.
-    means = window_means_with_late(read_event_log(spark, base_dir)).persist()
-    affected = means.where(F.col("late_n") > 0).select(utc_date(F.col("window_start")).alias("_day")).distinct()
-    days = means.join(affected, utc_date(F.col("window_start")) == F.col("_day"), "left_semi")
-    overwrite_days(days, table)
-    return (spark.read.parquet(table).where(F.col("late_n") > 0)
-                 .select("window_start", "window_end", "n", "late_n", "avg_x", "avg_y"))
+    return replace_rows(window_means_with_late(read_event_log(spark, base_dir)).where(F.col("late_n") > 0), table)
 
 
 REPAIR_LATE_WINDOWS_SQL = f"""WITH {TYPED_CTE},

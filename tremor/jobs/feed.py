@@ -20,6 +20,7 @@ from tremor.operators.events import is_finite, parse_object, text_of, typed_fiel
 from tremor.schemas import FLAT_FIELDS, NOTIFICATION_PATHS
 from tremor.session import new_work_dir
 from tremor.sources import journal
+from tremor.sources.results import read_results, replace_rows
 from tremor.sources.sinks import append_missing
 from tremor.sources.tables import read_event_log, read_feed_messages, read_table, stream_feed_messages
 
@@ -290,19 +291,20 @@ def epicenter_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """From raw feed messages, the magnitude-weighted epicenter of each 30-minute window of update time.
 
     Steps: validate, quarantine bad payloads with their reason, write keyed flat
-    records, write one result record per window. Returns the written results.
+    records, write one result record per window. Run again into the same folder, the job adds
+    new messages and replaces the results of their windows. Returns the current results.
     """
     work = out_dir or new_work_dir(spark, "epicenter")
     validated = nt.validate(read_feed_messages(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_missing(nt.rejected(validated, FEED_CARRY), f"{work}/quarantine", ["msg_id"])
-        append_missing(nt.as_log_records(nt.flatten(validated, ["msg_id"])), f"{work}/records", ["key", "value"])
+        append_missing(nt.flatten(validated, ["msg_id"]).select("msg_id", "key", "value"), f"{work}/records", ["msg_id"])
         pts = _feed_points(validated, ["msg_id"]).withColumn(
             "event_time", parse_iso_time(F.col("last_update_time"))).where(F.col("event_time").isNotNull())
-        append_missing(agg.window_epicenter(pts, time_col="event_time"), f"{work}/results", ["window_start"])
+        epicenters = replace_rows(agg.window_epicenter(pts, time_col="event_time"), f"{work}/results")
     finally:
         validated.unpersist()
-    return spark.read.parquet(f"{work}/results")
+    return read_results(spark, f"{work}/results", epicenters.schema)
 
 
 EPICENTER_JOB_SQL = f"""WITH {FEED_VALIDATED_CTE},
