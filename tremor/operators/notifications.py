@@ -89,11 +89,6 @@ def rejected(validated: DataFrame, carry: list[str]) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select(*carry, "reason")
 
 
-def as_log_records(flat: DataFrame) -> DataFrame:
-    """Key and value columns as a Kafka sink takes them (UTF-8 text)."""
-    return flat.select("key", "value")
-
-
 def describe(validated: DataFrame, id_col: str = "msg_id") -> DataFrame:
     """Three audit lines per valid message: agency, catalog and geometry.
 
