@@ -46,7 +46,6 @@ def words_of(text: str | None) -> list[str]:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_encoding_equals_the_tokenizer(texts, name):
     plain = Tokenizer.from_file(tokenizer_path(name))
-    plain.encode_special_tokens = True
     encoder = TextEncoder(read_tokenizer(tokenizer_path(name)), cache_words=50)
     values = [*texts.values(), "a \n \n b", "a   b  ", "\n\n", " a", "!\x1c!", "é ́x"]
     for text, ids in zip(values, encoder.encode_batch(values)):
