@@ -76,8 +76,7 @@ def type_events(log: DataFrame, dedupe: bool = True, wide: bool = False) -> Data
     """
     records = as_text_records(log)
     if dedupe and wide:
-        records = distinct_records(records.repartition(*RECORD_ID))
-        dedupe = False
+        records = records.repartition(*RECORD_ID)
     parsed = records.select("topic", "partition", "offset", "record_ts", parse_object(F.col("value")).alias("v"))
     # The decodable flag is filtered after de-duplication: a filter on the parse
     # itself would be pushed below the projection and parse every value twice.
