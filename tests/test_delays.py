@@ -1,10 +1,12 @@
+import random
+
 import pytest
 
 from tests.builders import at, feed_frame, flat_event, log_frame, notification
 from tests.compare import assert_same_rows
 from tremor.jobs import delivery, feed
 from tremor.operators import notifications as nt
-from tremor.operators.percentiles import exact_percentiles
+from tremor.operators.percentiles import exact_percentiles, exact_percentiles_of_doubles
 
 
 @pytest.mark.parametrize("module, name", [(delivery, "delivery_delay"), (feed, "replay_ingest")])
@@ -19,6 +21,21 @@ def test_percentiles_are_values_of_the_group(spark):
     assert {tuple(r) for r in out.collect()} == {("a", 4, 1, 7, 7), (None, 1, 3, 3, 3), ("c", 100, 50, 95, 100)}
 
 
+def test_percentiles_of_doubles_hold_whatever_the_sketch_says(spark):
+    random.seed(4)
+    groups = {"ties": [0.0] * 900 + [-0.0, 5.5], "even": [-1e308, 1e308, 1.6e308, 1.7e308], "one": [2.5],
+              "wide": [random.choice([-1, 1]) * 10 ** random.uniform(-300, 300) for _ in range(3001)]}
+    rows = [(k, v) for k, values in groups.items() for v in values] + [("none", None)]
+    frame = spark.createDataFrame(rows, "k string, v double")
+    for accuracy in (10, 10_000):  # a coarse sketch misses; the counts make up for it
+        out = exact_percentiles_of_doubles(frame, ["k"], "v", {"p95": 95}, accuracy)
+        got = {r["k"]: (r["n"], r["median"], r["p95"], r["largest"]) for r in out.collect()}
+        assert set(got) == set(groups)
+        for k, values in groups.items():
+            values, n = sorted(values), len(values)
+            assert got[k] == (n, values[(n - 1) // 2] / 2 + values[n // 2] / 2, values[-(-95 * n // 100) - 1], values[-1])
+
+
 def test_only_the_first_of_equal_missing_messages_is_appended(spark):
     # All messages are made up: one is in the log, one came twice, and one has no id.
     flat = nt.flatten(nt.validate(feed_frame(spark, [notification("in-log"), notification("lost"), notification("lost"),

@@ -166,3 +166,16 @@ def test_landed_file_noise(spark):
     assert reasons == {"landing/a.json": None, "landing/b.json": "malformed_json", "landing/c.json": "malformed_json"}
     flat = nt.flatten(validated, ["path"]).first()
     assert flat["key"] == "e9" and json.loads(flat["value"])["id"] == "e9"
+
+
+def test_region_bulletin(spark, odd_dir, sf0001):
+    # Made-up messages: quake "a" is updated, loses its region and grows; "b" and "c" tie; "d" names no region in text; "e" has no time.
+    messages = [notification("a", mag=3.0, flynn_region=" Northern ridge\u00a0"), notification("b", mag=5.0, flynn_region="NORTHERN RIDGE"),
+                notification("c", mag=5.0, flynn_region="northern ridge\n"), notification("d", mag=None, flynn_region=7),
+                notification("e", time="soon"), notification("a", mag=5.5, flynn_region=" ", lastupdate="2024-01-06T00:00:00Z"),
+                notification("a", mag=9.0, lastupdate="2024-01-01T00:00:00Z", flynn_region="elsewhere"), notification(None), "junk"]
+    rows = feed.region_bulletin(nt.validate(feed_frame(spark, messages))).collect()
+    assert sorted((str(r["day"]), r["region"] or "", r["n"], r["max_mag"], r["strongest_id"]) for r in rows) == [
+        ("2024-01-05", "", 1, None, None), ("2024-01-05", "NORTHERN RIDGE", 3, 5.5, "a")]
+    for folder in (odd_dir, sf0001):
+        assert_same_rows(feed.daily_region_bulletin(spark, folder), feed.DAILY_REGION_BULLETIN_SQL, folder)

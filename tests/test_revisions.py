@@ -9,7 +9,7 @@ from tremor.operators.epicenters import pair_epicenters
 from tremor.operators.revisions import segmented_previous
 
 REVISION_QUERIES = ["latest_revisions", "revision_counts", "latest_revision_epicenter", "consecutive_pairs",
-                    "consecutive_pair_epicenters", "pair_epicenters"]
+                    "consecutive_pair_epicenters", "pair_epicenters", "event_history", "early_estimate_error"]
 DELIVERY_QUERIES = ["consumer_lag", "resume_from_group_position", "redelivered_records", "flag_late_records",
                     "flag_late_origin_time", "repair_late_windows"]
 
@@ -37,7 +37,7 @@ def test_segmented_previous_equals_plain_lag(spark, sf0001):
     pts = ev.points(ev.type_events(spark.read.parquet(f"{sf0001}/event_log.parquet"))).where(F.col("id").isNotNull())
     order = ["record_ts", "topic", "partition", "offset"]
     plain = pts.withColumn("p", F.lag("x").over(Window.partitionBy("id").orderBy(*order)))
-    split = segmented_previous(pts, "id", order, "record_ts", ["x"], bucket="10 minutes")
+    split = segmented_previous(pts, "id", order, ["x"], segment_rows=50)
     a = plain.select("topic", "partition", "offset", "p")
     b = split.select("topic", "partition", "offset", F.col("prev.x").alias("p"))
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
@@ -73,3 +73,28 @@ def test_positions_follow_the_latest_commit(spark):
     resumed = off.resume_from_position(records, commits, "g1")
     assert sorted(r["offset"] for r in resumed.collect()) == [2, 3, 4, 5]
     assert off.resume_from_position(records, commits, "nobody").count() == 6
+
+
+def test_history_tells_what_was_known_at_any_time(spark):
+    from tests.builders import at, flat_event, log_frame
+    from tremor.operators.revisions import event_history
+    # Made-up revisions of a quake: an old revision arrives late, and one is replaced in the same instant.
+    revised = lambda minute: f"2024-01-01T00:{minute:02d}:00Z"
+    log = log_frame(spark, [(0, 0, at(0), flat_event("a", 1.0, 1.0, last=None)), (0, 1, at(10), flat_event("a", 2.0, 1.0, last=revised(5))),
+                            (0, 2, at(20), flat_event("a", 3.0, 1.0, last=revised(4))), (0, 3, at(30), flat_event("a", 4.0, 1.0, last=revised(6))),
+                            (0, 4, at(30), flat_event("a", 5.0, 1.0, last=revised(6))), (1, 0, at(5), flat_event("b", 6.0, 1.0)),
+                            (1, 1, at(6), flat_event(None, 7.0, 1.0)), (1, 2, at(7), "junk")])
+    rows = event_history(ev.type_events(log), segment_rows=1).select("id", "valid_from", "valid_to", "x").collect()
+    seconds = lambda t: t and round(t.timestamp() - at(0).timestamp())
+    assert sorted((r["id"], seconds(r["valid_from"]), seconds(r["valid_to"]), r["x"]) for r in rows) == [
+        ("a", 0, 10, 1.0), ("a", 10, 30, 2.0), ("a", 30, None, 5.0), ("b", 5, None, 6.0)]
+
+
+def test_segments_stay_small_when_one_quake_has_ten_times_the_rows(spark):
+    from tremor.operators.revisions import in_segments
+    for n in (4_000, 40_000):
+        # All rows but a few belong to one id and one instant.
+        rows = spark.range(n).select(F.when(F.col("id") % 50 == 0, F.col("id").cast("string")).otherwise("hot").alias("key"),
+                                     F.lit(0).alias("time"), F.col("id").alias("offset"))
+        sizes = [r["count"] for r in in_segments(rows, "key", ["time", "offset"], 1_000).groupBy("key", "_segment").count().collect()]
+        assert sum(sizes) == n and max(sizes) < 2_000

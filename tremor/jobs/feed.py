@@ -12,7 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.functions.times import parse_iso_time
+from tremor.functions.json_values import field, kind
+from tremor.functions.times import parse_iso_time, utc_date
 from tremor.jobs.duckdb_sql import RECORDS_CTE, iso_time, window_end, window_start
 from tremor.operators import aggregates as agg
 from tremor.operators import notifications as nt
@@ -368,3 +369,49 @@ SELECT path, key, action, id, auth, geometry_type, coordinates, first_time, last
        to_json(struct_pack(action, id, auth, geometry_type, coordinates, first_time, last_update_time, evtype,
                            mag, magtype, lat, lon, depth)) AS value
 FROM flat"""
+
+
+def region_bulletin(messages: DataFrame) -> DataFrame:
+    """Per UTC day of origin and region: the number of earthquakes, and the strongest one with its magnitude.
+
+    ``messages`` are validated feed messages. Each earthquake counts once, by its latest message; its region is the one that
+    was named last. Case and surrounding white space of a region do not matter, and earthquakes without one share a row of their own.
+    """
+    valid = messages.where("reason IS NULL AND n.data.id IS NOT NULL")
+    latest = F.struct(parse_iso_time(F.col("n.data.properties.lastupdate")).alias("updated"), "received_at", "msg_id")
+    name = field(F.col("v"), "$.data.properties.flynn_region")
+    region = F.upper(F.regexp_replace(F.when(kind(name) == "STRING", text_of(name, "$")), r"(?U)^\s+|\s+\z", ""))
+    quakes = (valid.select(F.col("n.data.id").alias("id"), latest.alias("latest"), F.when(region != "", region).alias("region"),
+                           F.struct(parse_iso_time(F.col("n.data.properties.time")).alias("time"), F.col("n.data.properties.mag").alias("mag")).alias("quake"))
+              .groupBy("id").agg(F.max_by("quake", "latest").alias("quake"),
+                                 F.max_by("region", F.when(F.col("region").isNotNull(), F.col("latest"))).alias("region"))
+              .where("quake.time IS NOT NULL"))
+    strength = F.when(F.col("quake.mag").isNotNull(), F.struct(-F.col("quake.mag"), "id"))
+    return (quakes.groupBy(utc_date(F.col("quake.time")).alias("day"), "region")
+            .agg(F.count(F.lit(1)).alias("n"), F.max("quake.mag").alias("max_mag"), F.min_by("id", strength).alias("strongest_id")))
+
+
+def daily_region_bulletin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily bulletin from the raw feed: earthquakes per region and the strongest of each, counted once despite updates."""
+    return region_bulletin(nt.validate(read_feed_messages(spark, base_dir)))
+
+
+_UPDATED_SQL = iso_time("(j->>'$.data.properties.lastupdate')")
+_WHITE_SQL = r"[\s\v\x{85}\p{Z}]+"
+
+DAILY_REGION_BULLETIN_SQL = f"""WITH {FEED_VALIDATED_CTE},
+named AS (
+  SELECT j->>'$.data.id' AS id, {_UPDATED_SQL} AS updated, received_at, msg_id,
+         {iso_time("(j->>'$.data.properties.time')")} AS time, CAST(j->>'$.data.properties.mag' AS DOUBLE) AS mag,
+         nullif(upper(regexp_replace(CASE WHEN json_type(j, '$.data.properties.flynn_region') = 'VARCHAR'
+                                     THEN j->>'$.data.properties.flynn_region' END, '^{_WHITE_SQL}|{_WHITE_SQL}$', '', 'g')), '') AS region
+  FROM validated WHERE reason IS NULL AND j->>'$.data.id' IS NOT NULL
+),
+quakes AS (
+  SELECT *, first_value(region IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_region
+  FROM named WINDOW w AS (PARTITION BY id ORDER BY updated DESC NULLS LAST, received_at DESC, msg_id DESC)
+  QUALIFY row_number() OVER w = 1
+)
+SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, last_region AS region, count(*) AS n, max(mag) AS max_mag,
+       (list(id ORDER BY mag DESC, id) FILTER (mag IS NOT NULL))[1] AS strongest_id
+FROM quakes WHERE time IS NOT NULL GROUP BY ALL"""

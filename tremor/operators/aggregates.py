@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tremor.functions.text import mean_six_decimals, nano_units
 from tremor.functions.windows import (duration_us, index_start, sliding_indexes,
                                       tumbling_start, window_end)
-
+from tremor.operators.percentiles import exact_percentiles_of_doubles
 
 
 def mean_aggs() -> list[Column]:
@@ -115,18 +115,20 @@ def window_median_center(pts: DataFrame, time_col: str = "record_ts", size: str
                          exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Median x and y per tumbling window, each taken separately.
 
-    ``exact`` uses Spark's ``median`` (mean of the two middle values for even n),
-    whose partial buffers hold one entry per distinct value; otherwise
-    ``percentile_approx`` with bounded memory, as a stream requires.
+    ``exact`` gives the middle value, or the mean of the two middle values for even n, and holds no window
+    in one task; otherwise ``percentile_approx`` with bounded memory, as a stream requires.
     """
+    bounds = ["window_start", "window_end"]
     if exact:
-        aggs = [F.count(F.lit(1)).alias("n"), F.median("x").alias("median_x"), F.median("y").alias("median_y")]
-    else:
-        aggs = [F.count(F.lit(1)).alias("n"),
-                F.percentile_approx("x", 0.5, accuracy).alias("median_x"),
-                F.percentile_approx("y", 0.5, accuracy).alias("median_y")]
-    out = tumbling_aggregate(pts, [], time_col, size, aggs)
-    return out.select("window_start", "window_end", "n", "median_x", "median_y")
+        axes = F.explode(F.array(*[F.struct(F.lit(axis).alias("axis"), F.col(axis).alias("value")) for axis in ("x", "y")]))
+        values = with_tumbling_window(pts, time_col, size).select(*bounds, axes.alias("v")).select(*bounds, "v.axis", "v.value")
+        medians = exact_percentiles_of_doubles(values, [*bounds, "axis"], "value", {}, accuracy)
+        return medians.groupBy(*bounds).agg(F.max("n").alias("n"), *[
+            F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(f"median_{axis}") for axis in ("x", "y")])
+    aggs = [F.count(F.lit(1)).alias("n"),
+            F.percentile_approx("x", 0.5, accuracy).alias("median_x"),
+            F.percentile_approx("y", 0.5, accuracy).alias("median_y")]
+    return tumbling_aggregate(pts, [], time_col, size, aggs).select(*bounds, "n", "median_x", "median_y")
 
 
 def window_distinct_events(typed: DataFrame, time_col: str = "record_ts", size: str | int = "30 minutes",

@@ -23,6 +23,13 @@ FINE = 8
 AXES = ("px", "py", "pz")
 
 
+def great_circle_km(a: str, b: str) -> Column:
+    """Distance on the globe between two places, given as structs with ``x`` (longitude) and ``y`` (latitude) in degrees."""
+    (x1, y1), (x2, y2) = [(F.radians(f"{p}.x"), F.radians(f"{p}.y")) for p in (a, b)]
+    h = F.pow(F.sin((y2 - y1) / 2), 2) + F.cos(y1) * F.cos(y2) * F.pow(F.sin((x2 - x1) / 2), 2)
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h)))
+
+
 def _place(lon: Column, lat: Column) -> list[Column]:
     """Cartesian coordinates on a sphere of radius 1."""
     lon, lat = F.radians(lon), F.radians(lat)
