@@ -16,6 +16,7 @@ from tremor.sources.tables import stream_event_log
 from tremor.streaming import group_epicenter as ge
 from tremor.streaming import jobs, late_drops
 from tremor.streaming import mean_runs as mr
+from tremor.streaming import settled_events as se
 
 SIZE, SLIDE = 60, 5
 COMMITS = "group_id string, topic string, partition int, committed_offset long, committed_at timestamp"
@@ -90,6 +91,45 @@ def test_small_triggers_give_each_run_once(spark, tmp_path, seed):
     assert ([r["late"] for r in counts], [r["dropped"] for r in counts]) == (late, dropped)
 
 
+def expected_episodes(triggers, quiet):
+    """Settled episodes ``(id, start, end, records, x of the latest)`` and dropped records, from one record at a time."""
+    clock, open_, settled, dropped = None, [], [], []
+    for records in triggers:
+        dropped.append(0)
+        for _, eid, t, x in sorted(records, key=lambda r: r[2]):
+            if clock is not None and t + quiet <= clock:
+                dropped[-1] += 1
+                continue
+            near = [e for e in open_ if e[0] == eid and e[1] - quiet < t < e[2] + quiet]
+            open_ = [e for e in open_ if e not in near]
+            times = [t for e in near for t in (e[1], e[2])] + [t]
+            number = next(n for n, i, when, place in records if (i, when, place) == (eid, t, x))
+            latest = max([e[4] for e in near] + [(t, number, x)])
+            open_.append((eid, min(times), max(times), sum(e[3] for e in near) + 1, latest))
+        clock = max([t for _, _, t, _ in records] + ([] if clock is None else [clock]))
+        settled += [e for e in open_ if e[2] + quiet <= clock]
+        open_ = [e for e in open_ if e[2] + quiet > clock]
+    return sorted((*e[:4], e[4][2]) for e in settled), dropped
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_each_settled_episode_comes_once(spark, tmp_path, seed):
+    triggers = [t for t in made_up_triggers(seed, 12) if t]
+    os.makedirs(f"{tmp_path}/landing")
+    for i, records in enumerate(triggers):
+        land(f"{tmp_path}/landing", i, records)
+        if i in (2, 3):  # stops and starts again
+            se.run_settled_events(log_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/out", "30 seconds")
+    se.run_settled_events(log_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/out", "30 seconds")
+    episodes, dropped = expected_episodes(triggers, 30)
+    zero = int(at().timestamp())
+    found = read_batches(spark, f"{tmp_path}/out/results", se.SETTLED).select(
+        "id", F.unix_seconds("episode_start") - zero, F.unix_seconds("episode_end") - zero, "n", "x")
+    assert sorted(map(tuple, found.collect())) == episodes != []
+    counts = spark.read.schema(LATE).parquet(f"{tmp_path}/out/late").orderBy("batch_id").collect()
+    assert [r["dropped"] for r in counts] == dropped
+
+
 def test_a_group_stopped_between_result_and_commit(spark, tmp_path):
     landing, work = f"{tmp_path}/landing", f"{tmp_path}/out"
     os.makedirs(landing)
@@ -116,7 +156,8 @@ def test_a_group_stopped_between_result_and_commit(spark, tmp_path):
 
 
 @pytest.mark.parametrize("query, statement", [(mr.stream_window_mean_runs, mr.STREAM_WINDOW_MEAN_RUNS_SQL),
-                                              (ge.stream_group_epicenter, ge.STREAM_GROUP_EPICENTER_SQL)])
+                                              (ge.stream_group_epicenter, ge.STREAM_GROUP_EPICENTER_SQL),
+                                              (se.stream_settled_events, se.STREAM_SETTLED_EVENTS_SQL)])
 def test_streams_match_their_statements(spark, sf0001, query, statement):
     assert_same_rows(query(spark, sf0001), statement, sf0001)
 
