@@ -1,6 +1,7 @@
 """URL filter, chat formatting and vector search against brute force, on small made-up rows."""
 
 import numpy as np
+import pytest
 
 from tremor.llm import chat, neighbours
 from tremor.llm.tokens import tokenizer_path
@@ -59,3 +60,20 @@ def test_neighbours_found_and_ranked(spark, monkeypatch):
     assert [i for i, _ in found[100]] == [7, *range(101, 110)]
     assert neighbours.nearest_neighbours(spark, frame.limit(0), lambda i: i % 100 == 0).count() == 0
     assert neighbours.nearest_neighbours(spark, frame.filter("vec_id in (0, 1, 2)"), lambda i: i % 100 == 0).count() == 2
+
+
+@pytest.mark.parametrize("kind", ["far from zero", "tiny", "huge", "tight clusters"])
+def test_neighbours_are_found_wherever_the_vectors_lie(spark, monkeypatch, kind):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 1000)
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(2000, 16))
+    vectors = {"far from zero": vectors + 1000, "tiny": vectors * 1e-25, "huge": vectors * 1e20,
+               "tight clusters": vectors[rng.integers(0, 30, 2000)] + 1e-3 * vectors}[kind].astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(spark, frame, lambda i: i % 100 == 0).collect()}
+    right = 0
+    for query in range(0, 2000, 100):
+        distance = ((vectors.astype(float) - vectors[query].astype(float))**2).sum(1)
+        distance[query] = np.inf
+        right += sum((query, i) in found for i in np.argsort(distance, kind="stable")[:10].tolist())
+    assert right >= 0.95 * 200

@@ -94,7 +94,7 @@ def search_graph(vectors: np.ndarray, links: list[np.ndarray], queries: np.ndarr
         seen[:, n] = True  # where neighbour -1 points
         seen[q[:, None], best] = True
         found = np.full((len(queries), width), n, np.int64)
-        score = np.full((len(queries), width), np.inf, np.float32)
+        score = np.full((len(queries), width), np.inf)
         done = np.ones((len(queries), width), bool)
         size = min(width, best.shape[1])
         found[:, :size] = best[:, :size]
@@ -126,10 +126,15 @@ def search_graph(vectors: np.ndarray, links: list[np.ndarray], queries: np.ndarr
     return np.where(missing, -1, best)[:, :k]
 
 
+def _centred(vectors: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """Vectors relative to the middle of their shard, in double precision: distances keep their digits wherever the vectors lie."""
+    return vectors.astype(float) - centre
+
+
 def _index_shard(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("order", kind="stable")
     vectors = np.stack(pdf["embedding"].to_numpy()).astype("<f4")
-    levels, links = build_graph(vectors)
+    levels, links = build_graph(_centred(vectors, vectors.mean(0, dtype=float)))
     return pd.DataFrame({"shard": [pdf["shard"].iloc[0]], "vectors": [vectors.tobytes()], "members": [[list(m) for m in pdf["members"]]],
                          "levels": [levels.astype("<i4").tobytes()], "links": [[x.astype("<i4").tobytes() for x in links]]})
 
@@ -143,8 +148,9 @@ def _search_shards(k: int, beam: int):
                 vectors = np.frombuffer(row["vectors"], "<f4").reshape(levels[0], -1)
                 links = [np.frombuffer(x, "<i4").reshape(n, -1) for x, n in zip(row["links"], levels)]
                 queries = np.array([x["embedding"] for x in row["queries"]], np.float32)
+                centre = vectors.mean(0, dtype=float)
                 found = []
-                for query_id, query, places in zip(ids, queries, search_graph(vectors, links, queries, k + 1, beam)):
+                for query_id, query, places in zip(ids, queries, search_graph(_centred(vectors, centre), links, _centred(queries, centre), k + 1, beam)):
                     places = places[places >= 0]
                     exact = np.sqrt(((vectors[places].astype(float) - query.astype(float))**2).sum(1))
                     own = [(d, m) for d, p in zip(exact.tolist(), places) for m in row["members"][p] if m != query_id]

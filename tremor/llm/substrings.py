@@ -155,10 +155,12 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, window:
 
     Windows are judged on the input. Reads ``doc_id`` and ``text``; a null text stays null and has no
     words. Returns ``doc_id``, ``text`` (kept words with the white space before them), ``n_words``,
-    ``n_removed`` and the columns named in ``keep``, one row per row. ``doc_id`` must be unique.
+    ``n_removed`` and the columns named in ``keep``, one row per row; a kept column called ``n_words`` or ``n_removed``
+    stands in place of that number. ``doc_id`` must be unique.
     """
     ship_package(spark)
-    others = F.struct(F.lit(0).alias("none"), *(F.col(c) for c in keep)).alias("others")
+    quoted = ["`" + c.replace("`", "``") + "`" for c in keep]
+    others = F.struct(F.lit(0).alias("none"), *(F.col(c).alias(f"kept_{i}") for i, c in enumerate(quoted))).alias("others")
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), others)
     path = new_work_dir(spark, "passages")
     documents.select("doc_id", "text").mapInArrow(_find_anchors(window), ANCHORS).write.mode("overwrite").parquet(path)
@@ -188,7 +190,9 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, window:
     schema = (StructType().add("doc_id", "long").add("text", "string").add("n_words", "long").add("n_removed", "long")
               .add("others", documents.schema["others"].dataType))
     return (documents.join(removed, "doc_id", "left").select("doc_id", "text", "ranges", "others")
-            .mapInArrow(_cut(window), schema).select("doc_id", "text", "n_words", "n_removed", *(f"others.{c}" for c in keep)))
+            .mapInArrow(_cut(window), schema)
+            .select("doc_id", "text", *(c for c in ("n_words", "n_removed") if c not in keep),
+                    *(F.col(f"others.kept_{i}").alias(c) for i, c in enumerate(keep))))
 
 
 def kept_passages(spark: SparkSession, base_dir: str) -> DataFrame:
