@@ -2,6 +2,10 @@
 
 Every stage takes what the one before kept, written as Parquet and read again, so a stage that
 fails can be run anew without the others.
+
+Documents have ``doc_id`` and ``text``, and any other columns, which pass through unread. A null or empty text is a document like
+any other: it is clean, holds no passage or benchmark item, and all such texts are copies of each other. Texts are read
+whole, however long. Of repeated rows one stays. An empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +26,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id from each group of near copies."""
+    """The document of smallest id from each group of near copies, and one row of those that share its id."""
     groups = near_duplicate_groups(spark, docs, shingle_words=3, distance=2)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of 50 words or more that one of smaller id holds."""
+    """All documents, without passages of 50 words or more that one of smaller id holds; ``n_chars``, if there, is counted anew."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
     kept = remove_repeated_passages(spark, docs, window=50, keep=others)
-    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select([F.col("`" + c.replace("`", "``") + "`") for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
