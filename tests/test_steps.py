@@ -27,8 +27,8 @@ def log_stream(spark, landing):
     return stream_event_log(spark, landing, None, 1)
 
 
-def expected_runs(triggers):
-    """Each record counts in its windows that end behind the clock it was read at; equal neighbours make a run."""
+def expected_windows(triggers):
+    """Each record counts in its windows that end behind the clock it was read at."""
     windows, clock, late, dropped = {}, None, [], []
     for records in triggers:
         now_late = now_dropped = 0
@@ -41,6 +41,12 @@ def expected_runs(triggers):
         late.append(now_late)
         dropped.append(now_dropped)
         clock = max([t for _, _, t, _ in records] + ([] if clock is None else [clock]), default=clock)
+    return windows, clock, late, dropped
+
+
+def expected_runs(triggers):
+    """Closed windows of one earthquake with the same records, joined with their neighbours; and late and dropped records."""
+    windows, clock, late, dropped = expected_windows(triggers)
     runs = []
     for eid, found in windows.items():
         first = None
@@ -130,6 +136,22 @@ def test_each_settled_episode_comes_once(spark, tmp_path, seed):
     assert [r["dropped"] for r in counts] == dropped
 
 
+def test_every_window_comes_with_the_trigger_that_closes_it(spark, tmp_path):
+    triggers = [t for t in made_up_triggers(5, 9) if t]
+    os.makedirs(f"{tmp_path}/landing")
+    for i, records in enumerate(triggers):
+        land(f"{tmp_path}/landing", i, records)
+        if i in (2, 3, len(triggers) - 1):  # windows are there without waiting for what comes later
+            mr.run_stream_mean_runs(log_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/out", f"{SIZE} seconds", f"{SLIDE} seconds", whole=False)
+            windows, clock, _, _ = expected_windows(triggers[:i + 1])
+            expected = sorted((eid, k * SLIDE, len(rows), round(sum(x for _, x in rows) / len(rows), 6))
+                              for eid, found in windows.items() for k, rows in found.items() if k * SLIDE + SIZE <= clock)
+            runs = read_batches(spark, f"{tmp_path}/out/results", mr.RUN)
+            start = F.explode(F.sequence(*[F.unix_seconds(c) - int(at().timestamp()) for c in ("first_start", "last_start")], F.lit(SLIDE).cast("long")))
+            got = runs.select("window_id", start.alias("start"), "n", F.round("avg_x", 6)).collect()
+            assert sorted(map(tuple, got)) == expected != []
+
+
 def test_a_group_stopped_between_result_and_commit(spark, tmp_path):
     landing, work = f"{tmp_path}/landing", f"{tmp_path}/out"
     os.makedirs(landing)
