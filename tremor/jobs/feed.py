@@ -377,14 +377,17 @@ def region_bulletin(messages: DataFrame) -> DataFrame:
     ``messages`` are validated feed messages. Each earthquake counts once, by its latest message; its region is the one that
     was named last. Case and surrounding white space of a region do not matter, and earthquakes without one share a row of their own.
     """
-    valid = messages.where("reason IS NULL AND n.data.id IS NOT NULL")
-    latest = F.struct(parse_iso_time(F.col("n.data.properties.lastupdate")).alias("updated"), "received_at", "msg_id")
+    text = lambda path: text_of(F.col("v"), path)
     name = field(F.col("v"), "$.data.properties.flynn_region")
     region = F.upper(F.regexp_replace(F.when(kind(name) == "STRING", text_of(name, "$")), r"(?U)^\s+|\s+\z", ""))
-    quakes = (valid.select(F.col("n.data.id").alias("id"), latest.alias("latest"), F.when(region != "", region).alias("region"),
-                           F.struct(parse_iso_time(F.col("n.data.properties.time")).alias("time"), F.col("n.data.properties.mag").alias("mag")).alias("quake"))
-              .groupBy("id").agg(F.max_by("quake", "latest").alias("quake"),
-                                 F.max_by("region", F.when(F.col("region").isNotNull(), F.col("latest"))).alias("region"))
+    latest = F.struct(parse_iso_time(text("$.data.properties.lastupdate")).alias("updated"), "received_at", "msg_id")
+    quake = F.struct(parse_iso_time(text("$.data.properties.time")).alias("time"),
+                     F.try_variant_get("v", "$.data.properties.mag", "double").alias("mag"))
+    # Invalid messages lose their place in the order instead of being filtered: a filter would parse every payload twice.
+    valid = F.col("reason").isNull() & text("$.data.id").isNotNull()
+    rows = messages.select(text("$.data.id").alias("id"), F.when(valid, latest).alias("latest"), region.alias("region"), quake.alias("quake"))
+    quakes = (rows.groupBy("id").agg(F.max_by("quake", "latest").alias("quake"),
+                                     F.max_by("region", F.when(F.col("region") != "", F.col("latest"))).alias("region"))
               .where("quake.time IS NOT NULL"))
     strength = F.when(F.col("quake.mag").isNotNull(), F.struct(-F.col("quake.mag"), "id"))
     return (quakes.groupBy(utc_date(F.col("quake.time")).alias("day"), "region")
@@ -393,7 +396,8 @@ def region_bulletin(messages: DataFrame) -> DataFrame:
 
 def daily_region_bulletin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily bulletin from the raw feed: earthquakes per region and the strongest of each, counted once despite updates."""
-    return region_bulletin(nt.validate(read_feed_messages(spark, base_dir)))
+    messages = read_feed_messages(spark, base_dir).repartition("msg_id")  # spreads the parsing over all tasks
+    return region_bulletin(nt.validate(messages))
 
 
 _UPDATED_SQL = iso_time("(j->>'$.data.properties.lastupdate')")
