@@ -77,3 +77,12 @@ def test_neighbours_are_found_wherever_the_vectors_lie(spark, monkeypatch, kind)
         distance[query] = np.inf
         right += sum((query, i) in found for i in np.argsort(distance, kind="stable")[:10].tolist())
     assert right >= 0.95 * 200
+
+
+def test_queries_are_not_broadcast_to_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 100)
+    vectors = np.random.default_rng(4).normal(size=(1000, 8))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(spark, frame, lambda i: i % 100 == 0)
+    assert len(found.collect()) == 100
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

@@ -140,24 +140,36 @@ def _index_shard(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _search_shards(k: int, beam: int):
+    """Search rows in order of their shard, where the index of a shard comes before its queries."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexed = None
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                levels, ids = np.frombuffer(row["levels"], "<i4"), [x["vec_id"] for x in row["queries"]]
-                vectors = np.frombuffer(row["vectors"], "<f4").reshape(levels[0], -1)
-                links = [np.frombuffer(x, "<i4").reshape(n, -1) for x, n in zip(row["links"], levels)]
-                queries = np.array([x["embedding"] for x in row["queries"]], np.float32)
-                centre = vectors.mean(0, dtype=float)
-                found = []
-                for query_id, query, places in zip(ids, queries, search_graph(_centred(vectors, centre), links, _centred(queries, centre), k + 1, beam)):
-                    places = places[places >= 0]
-                    exact = np.sqrt(((vectors[places].astype(float) - query.astype(float))**2).sum(1))
-                    own = [(d, m) for d, p in zip(exact.tolist(), places) for m in row["members"][p] if m != query_id]
-                    found += [(query_id, m, d) for d, m in sorted(own)[:k]]
-                columns = zip(*found) if found else [[]] * 3
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
-                                      names=["query_id", "vec_id", "score"])
+            shards = batch["shard"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1]]) if len(shards) else []
+            for start, end in zip(starts, [*starts[1:], len(shards)]):
+                if batch["vec_id"][start].as_py() is None:
+                    row = batch.slice(start, 1).to_pylist()[0]
+                    indexed, members, levels = row["shard"], row["members"], np.frombuffer(row["levels"], "<i4")
+                    vectors = np.frombuffer(row["vectors"], "<f4").reshape(levels[0], -1)
+                    links = [np.frombuffer(x, "<i4").reshape(n, -1) for x, n in zip(row["links"], levels)]
+                    centre = vectors.mean(0, dtype=float)
+                    centred = _centred(vectors, centre)
+                    start += 1
+                if indexed != shards[end - 1]:
+                    continue  # no vector fell into this shard
+                for first in range(start, end, QUERY_BLOCK):
+                    block = batch.slice(first, min(QUERY_BLOCK, end - first))
+                    queries = np.array(block["embedding"].to_pylist(), np.float32)
+                    found = []
+                    for query_id, query, places in zip(block["vec_id"].to_pylist(), queries,
+                                                       search_graph(centred, links, _centred(queries, centre), k + 1, beam)):
+                        places = places[places >= 0]
+                        exact = np.sqrt(((vectors[places].astype(float) - query.astype(float))**2).sum(1))
+                        own = [(d, m) for d, p in zip(exact.tolist(), places) for m in members[p] if m != query_id]
+                        found += [(query_id, m, d) for d, m in sorted(own)[:k]]
+                    columns = zip(*found) if found else [[]] * 3
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
+                                          names=["query_id", "vec_id", "score"])
     return search
 
 
@@ -174,7 +186,7 @@ def nearest_neighbours(spark: SparkSession, embeddings: DataFrame, is_query, k:
     """The ``k`` nearest other vectors of every row that ``is_query`` (a column of ``vec_id``) picks.
 
     Equal vectors share one node of a graph, which keeps their ``k + 1`` smallest ids: enough
-    for any answer. Shards are built once and stored as flat arrays; every block of queries
+    for any answer. Shards are built once and stored as flat arrays; every query
     searches every shard, and the nearest over all shards are returned. ``beam`` is the number of
     vectors kept while searching; more find more.
 
@@ -195,12 +207,11 @@ def nearest_neighbours(spark: SparkSession, embeddings: DataFrame, is_query, k:
      .groupBy("shard").applyInPandas(_index_shard, INDEX).write.mode("overwrite").parquet(index_path))
     index = spark.read.schema(INDEX).parquet(index_path)
 
-    queries = valid.filter(is_query(F.col("vec_id")))
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    blocks = (queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-              .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-    found = (blocks.join(index, "shard").select("queries", "vectors", "members", "levels", "links")
+    # Queries move to the shards in a shuffle: all copies together may be far larger than the queries, too large to broadcast.
+    queries = (valid.filter(is_query(F.col("vec_id")))
+               .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    found = (index.unionByName(queries, allowMissingColumns=True)
+             .repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("vec_id"))
              .mapInArrow(_search_shards(k, beam), "query_id long, vec_id long, score double"))
     ranked = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (found.withColumn("rank", ranked).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
