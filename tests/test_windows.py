@@ -121,3 +121,9 @@ def test_influence_of_single_quakes(spark):
             for r in epicenter_influence(ev.points(ev.type_events(log))).collect()}
     assert rows == {("a", 1, 1.0): (3.0, 6.0, 8.0, 5.0), ("b", 1, 1.0): (3.0, 0.0, 0.0, 5.0),
                     ("c", 1, 0.0): (3.0, 3.0, 4.0, 0.0), ("a", 1, 2.0): (5.0, None, None, None)}
+
+
+def test_work_per_record_does_not_grow_with_the_records_of_a_window(spark):
+    pts = spark.createDataFrame([("a", at(ms=0), 1.0)], "id string, record_ts timestamp, x double")
+    plan = sliding_runs(pts, "id", "record_ts", "240 minutes", "5 seconds", ["x"])._jdf.queryExecution().analyzed().toString()
+    assert "RangeFrame, unboundedpreceding" in plan and "RangeFrame, currentrow" not in plan
