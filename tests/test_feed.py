@@ -12,6 +12,8 @@ from tremor.jobs import feed
 from tremor.operators import notifications as nt
 from tremor.sources import journal
 from tremor.sources.tables import accept_repeated_keys
+from tremor.streaming.jobs import feed_epicenter_stream
+from tremor.streaming.late_drops import feed_records
 
 
 def _reasons(spark, payloads):
@@ -179,3 +181,12 @@ def test_region_bulletin(spark, odd_dir, sf0001):
         ("2024-01-05", "", 1, None, None), ("2024-01-05", "NORTHERN RIDGE", 3, 5.5, "a")]
     for folder in (odd_dir, sf0001):
         assert_same_rows(feed.daily_region_bulletin(spark, folder), feed.DAILY_REGION_BULLETIN_SQL, folder)
+
+
+def test_filters_on_parsed_messages_do_not_parse_them_again(spark, capsys):
+    messages = feed_frame(spark, [notification("a"), "{}"])
+    for rows in (nt.flatten(nt.validate(messages), ["msg_id"]), feed_records(messages), feed_epicenter_stream(messages)):
+        capsys.readouterr()
+        rows.explain(True)
+        optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+        assert optimized.count("parseJson") == 1 and optimized.count("from_json") == 1

@@ -65,8 +65,8 @@ def validate(raw: DataFrame, payload: str = "payload") -> DataFrame:
     ``n`` is the payload read with the declared nested schema, for valid messages
     only; numbers keep their exact value (including the sign of -0.0).
     """
-    parsed = raw.withColumn("v", jv.parse_object(F.col(payload)))
-    checked = parsed.withColumn("reason", reject_reason(F.col("v")))
+    parsed = jv.computed_once(raw, "v", jv.parse_object(F.col(payload)))
+    checked = jv.computed_once(parsed, "reason", reject_reason(F.col("v")))
     return checked.withColumn("n", F.when(F.col("reason").isNull(),
                                           F.from_json(F.col(payload), NOTIFICATION_SCHEMA)))
 
@@ -79,8 +79,8 @@ def encode_value(cols: list[str] | None = None) -> Column:
 
 def flatten(validated: DataFrame, carry: list[str]) -> DataFrame:
     """Valid messages as flat events: ``carry`` columns, ``key`` (the event id), 13 fields and ``value``."""
-    valid = validated.where(F.col("reason").isNull())
-    flat = valid.select(*carry, *flat_fields(F.col("n")))
+    valid = validated.where(F.col("reason").isNull()).select(*carry, "n")
+    flat = jv.computed_once(valid, "event", F.col("n")).select(*carry, *flat_fields(F.col("event")))
     return flat.select(*carry, F.col("id").alias("key"), *FLAT_FIELDS, encode_value().alias("value"))
 
 
