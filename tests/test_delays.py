@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, feed_frame, flat_event, log_frame, notification
 from tests.compare import assert_same_rows
@@ -21,6 +22,19 @@ def test_percentiles_are_values_of_the_group(spark):
     assert {tuple(r) for r in out.collect()} == {("a", 4, 1, 7, 7), (None, 1, 3, 3, 3), ("c", 100, 50, 95, 100)}
 
 
+def test_percentiles_compute_each_value_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def value(number):
+        computed.add(1)
+        return number
+
+    values = spark.range(100).select(F.lit("a").alias("k"), value.asNondeterministic()("id").alias("v"))
+    assert [tuple(r) for r in exact_percentiles(values, ["k"], "v", {"p50": 50}).collect()] == [("a", 100, 49, 99)]
+    assert computed.value == 100
+
+
 def test_percentiles_of_doubles_hold_whatever_the_sketch_says(spark):
     random.seed(4)
     groups = {"ties": [0.0] * 900 + [-0.0, 5.5], "even": [-1e308, 1e308, 1.6e308, 1.7e308], "one": [2.5],

@@ -58,7 +58,10 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, percents: dict
     values, so a range has at most ``span`` distinct values however large the group is.
     Null values are ignored, and groups without a value are absent.
     """
+    path = new_work_dir(df.sparkSession, "value-counts")
     counts = _value_counts(df, keys, value).withColumn("_range", F.floor(F.col("_value") / F.lit(span)))
+    counts.write.mode("overwrite").parquet(path)  # read twice below, where ``df`` may be costly
+    counts = df.sparkSession.read.schema(counts.schema).parquet(path)
     return _values_at(counts, {name: _rank(p) for name, p in percents.items()})
 
 
