@@ -6,7 +6,7 @@ import random
 from tests.builders import at
 from tests.compare import assert_same_rows
 from tremor.jobs import revisions
-from tremor.operators.proximity import linked_groups
+from tremor.operators.proximity import _neighbours, linked_groups
 
 
 def distance(a, b):
@@ -48,3 +48,18 @@ def test_a_group_on_longitude_180_has_one_epicenter_there(spark):
 
 def test_job_matches_its_statement(spark, odd_dir):
     assert_same_rows(revisions.window_quake_groups(spark, odd_dir), revisions.WINDOW_QUAKE_GROUPS_SQL, odd_dir, rel=1e-8)
+
+
+def test_cubes_meet_once_also_across_blocks(spark):
+    random.seed(5)
+    cubes = sorted({(random.randint(0, 1), *(random.randint(-11, 11) for _ in range(3))) for _ in range(300)})
+    frame = spark.createDataFrame([(i, *c, 0.0, 0.0, 0.0) for i, c in enumerate(cubes)],
+                                  "number long, window int, cube_x int, cube_y int, cube_z int, px double, py double, pz double")
+    near = [(i, j) for i, a in enumerate(cubes) for j, b in enumerate(cubes) if i < j and a[0] == b[0]
+            and all(abs(p - q) <= 2 for p, q in zip(a[1:], b[1:]))]
+    assert sorted((r.a, r.b) for r in _neighbours(frame).collect()) == near
+
+
+def test_latest_places_move_records_only_to_their_quake(spark, odd_dir):
+    plan = revisions._latest_located(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
