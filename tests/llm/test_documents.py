@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -146,6 +147,16 @@ def test_leaks_also_when_reworded(spark, documents, texts):
     assert {(r.doc_id, r.item_id) for r in leaks} == {(900, 0), (901, 1)}
 
 
+def test_passages_are_counted_right_when_running_sums_wrap_around():
+    places = [list(range(700)), [3, 40]]
+    batch = pa.record_batch([pa.array([1, 2]), pa.array(places, pa.list_(pa.int32())), pa.array([[0] * 700, [1, 0]], pa.list_(pa.int32()))],
+                            names=["doc_id", "places", "terms"])
+    stretches = decontamination.Stretches(batch, 10)
+    sums = stretches.running_sums(np.array([[1, 0], [0, 1]], np.uint8), 0, len(stretches))
+    assert (sums[20:71] - sums[:51]).tolist() == [[200, 0]] * 51
+    assert (sums[71:] - sums[70]).tolist() == [[0, 1]] * 4 + [[1, 1]]
+
+
 def test_reworded_leak_in_a_third_of_all_documents(spark):
     item = " ".join(rng.sample(WORDS[:200], 30))
     rows = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ PARTIAL = "block long, partitions long, total binary"
 PARTITIONS_ADDED = 64
 #: Stretches of text worked on at once.
 SLICE = 1024
+#: Passages multiplied at once, as a dense matrix of the terms that they use.
+PASSAGES_MULTIPLIED = 64
 
 
 @dataclass
@@ -60,10 +63,10 @@ def _find_terms(numbers: dict[str, int]):
         for batch in batches:
             rows = ([], [], [])
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                terms = np.array([number(w, -1) for w in WORD.findall((text.as_py() or "").lower())], np.int32)
+                terms = np.array(list(map(number, WORD.findall((text.as_py() or "").lower()), repeat(-1))), np.int32)
                 places = np.flatnonzero(terms >= 0)
                 terms = terms[places]
-                documents[np.unique(terms)] += 1
+                documents[terms] += 1  # once for each term, however often it is repeated
                 documents[-1] += 1
                 if len(places):
                     for column, value in zip(rows, (doc_id.as_py(), places.astype(np.int32), terms)):
@@ -104,18 +107,12 @@ class Stretches:
     def __len__(self) -> int:
         return len(self.document)
 
-    def sums(self, rows: np.ndarray, at: int, until: int) -> np.ndarray:
-        """For each stretch from ``at`` to ``until`` the sum of its terms' rows."""
-        starts = self.starts[at:until + 1]
-        total = np.zeros((until - at, rows.shape[1]), rows.dtype)
-        full = np.flatnonzero(np.diff(starts))
-        if len(full):
-            total[full] = np.add.reduceat(rows[self.term[starts[0]:starts[-1]]], starts[full] - starts[0], axis=0)
-        return total
-
     def running_sums(self, rows: np.ndarray, at: int, until: int) -> np.ndarray:
-        """Sums over the stretches from ``at`` to each later one; their differences are the sums of passages."""
-        return np.cumsum(np.vstack((np.zeros((1, rows.shape[1]), rows.dtype), self.sums(rows, at, until))), axis=0, dtype=rows.dtype)
+        """Sums of the terms' rows from stretch ``at`` to each later one; their differences are the sums of passages."""
+        starts = self.starts[at:until + 1]
+        total = np.zeros((starts[-1] - starts[0] + 1, rows.shape[1]), rows.dtype)
+        np.cumsum(rows[self.term[starts[0]:starts[-1]]], axis=0, dtype=rows.dtype, out=total[1:])
+        return total[starts - starts[0]]
 
 
 def _item_matrix(items: list[Item], weights: np.ndarray) -> np.ndarray:
@@ -154,18 +151,16 @@ def _latent_basis(occurrences: DataFrame, items: list[Item], weights: np.ndarray
         total = np.zeros((len(weights), rank), np.float32)
         for batch in batches:
             passages = Stretches(batch, words)
-            for at in range(0, len(passages), SLICE):
-                until = min(len(passages), at + SLICE)
-                part = slice(passages.starts[at], passages.starts[until])
-                row = np.repeat(np.arange(until - at), np.diff(passages.starts[at:until + 1]))
-                term = passages.term[part]
-                squares = np.bincount(row, weights[term]**2, until - at)
-                back = passages.sums(weighted, at, until) / (squares[:, None] + 1e-12).astype(np.float32)
-                order = np.argsort(term, kind="stable")
-                term, row = term[order], row[order]
-                first = np.flatnonzero(np.diff(term, prepend=-1))
-                if len(first):
-                    total[term[first]] += np.add.reduceat(back[row], first, axis=0)
+            for at in range(0, len(passages), PASSAGES_MULTIPLIED):
+                starts = passages.starts[at:at + PASSAGES_MULTIPLIED + 1]
+                used, column = np.unique(passages.term[starts[0]:starts[-1]], return_inverse=True)
+                if not len(used):
+                    continue
+                row = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+                counts = np.bincount(row * len(used) + column, minlength=(len(starts) - 1) * len(used))
+                counts = counts.reshape(-1, len(used)).astype(np.float32)
+                squares = (counts @ weights[used]**2 + 1e-12).astype(np.float32)
+                total[used] += counts.T @ (counts @ weighted[used] / squares[:, None])
         total *= weights[:, None]
         if total.any():
             parts = [total[i:i + block].tobytes() for i in range(0, len(total), block)]
@@ -183,17 +178,21 @@ def _latent_basis(occurrences: DataFrame, items: list[Item], weights: np.ndarray
     return np.linalg.svd(product, full_matrices=False)[0].astype(np.float32)
 
 
-def common_subsequence(a: list[int], b: list[int]) -> int:
-    """Length of the longest common subsequence, by bit-parallel rows."""
+def places_of(terms: list[int]) -> dict[int, int]:
+    """For each of the terms, bits for the places where it stands."""
     where: dict[int, int] = {}
-    for i, x in enumerate(a):
+    for i, x in enumerate(terms):
         where[x] = where.get(x, 0) | 1 << i
-    row = full = (1 << len(a)) - 1
+    return where
+
+
+def common_subsequence(where: dict[int, int], length: int, b: list[int]) -> int:
+    """Length of the longest common subsequence of ``b`` and ``length`` terms given by their places, by bit-parallel rows."""
+    row = full = (1 << length) - 1
     for x in b:
-        if (match := row & where.get(x, 0)):
-            row = (row + match) | (row - match)
-            row &= full
-    return len(a) - row.bit_count()
+        if x in where and (match := row & where[x]):
+            row = ((row + match) | (row - match)) & full
+    return length - row.bit_count()
 
 
 def _passage_sizes(items: list[Item], words: int) -> list[tuple[int, int, slice]]:
@@ -225,12 +224,15 @@ def _compare(items: list[Item], weights: np.ndarray, basis: np.ndarray, cosine:
     known = (known / (np.linalg.norm(known, axis=1, keepdims=True) + 1e-12)).astype(np.float32)
     weighted = (basis * weights[:, None]).astype(np.float32)
     least = np.array([shared * len(i.terms) for i in items])
-    holds = np.zeros((len(weights), len(items)), np.int32)
-    for number, item in enumerate(items):
-        holds[item.terms, number] = 1
     words = max(4, len(items[0].terms) // 2)
     sizes = _passage_sizes(items, words)
     widest = max(size for size, *_ in sizes)
+    # Running sums may wrap around: their differences are right as long as a passage's own count fits.
+    holds = np.zeros((len(weights), len(items)), np.min_scalar_type(widest * words))
+    for number, item in enumerate(items):
+        holds[item.terms, number] = 1
+    enough = np.ceil(least).astype(holds.dtype)
+    where = [places_of(i.terms) for i in items]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,7 +245,8 @@ def _compare(items: list[Item], weights: np.ndarray, basis: np.ndarray, cosine:
                     last = max(0, min(SLICE, until - at - size + 1))
                     if not last:  # only empty stretches are left
                         continue
-                    rows, numbers = np.nonzero(held[size:size + last:step, own] - held[:last:step, own] >= least[own])
+                    full = held[size:size + last:step, own] - held[:last:step, own] >= enough[own]
+                    rows, numbers = np.divmod(np.flatnonzero(full), full.shape[1])
                     if not len(rows):
                         continue
                     passages, row = np.unique(rows, return_inverse=True)
@@ -255,7 +258,7 @@ def _compare(items: list[Item], weights: np.ndarray, basis: np.ndarray, cosine:
                         terms = stretches.term[part].tolist()
                         if len(item.answer.intersection(terms)) < len(item.answer) / 2:
                             continue
-                        overlap = common_subsequence(item.terms, terms) / len(item.terms)
+                        overlap = common_subsequence(where[own.start + numbers[pair]], len(item.terms), terms) / len(item.terms)
                         if overlap >= shared:
                             found.append((int(ids[stretches.document[begin]]), item.item_id, int(stretches.place[part][0]),
                                           float(near[pair]), overlap))
