@@ -244,3 +244,20 @@ def test_kept_text_has_the_checksum_of_its_words(spark, odd_dir):
     for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect():
         if not rows[r.doc_id].n_removed:
             assert rows[r.doc_id].kept_sha256 == hashlib.sha256(" ".join(words_of(r.text)).encode()).hexdigest()
+
+
+def test_passages_of_common_words_are_no_candidates():
+    common, rare = list(range(9)), list(range(9, 30))
+    weights = np.array([1.0] * 9 + [5.0] * 21)
+    item = decontamination.Item(1, common + rare[:11], set())
+    tells, enough = decontamination._telling_terms([item], weights, 0.6)
+    assert tells[common * 5].sum() < enough[0]
+    for _ in range(300):  # whatever overlaps enough stays one
+        passage = [x if rng.random() < 0.7 else rng.choice(common + rare) for x in item.terms]
+        if decontamination.common_subsequence(decontamination.places_of(item.terms), 20, passage) >= 12:
+            assert tells[passage].sum() >= enough[0]
+
+
+def test_words_are_those_of_the_pattern(texts):
+    for text in [*texts.values(), "a_b c-d, e\x00f", "it’s «so»… ¿no?", "_", "x² ½ ก็ é z", "a\x1cb́c"]:
+        assert decontamination.words_of(text or "") == decontamination.WORD.findall(text or "")

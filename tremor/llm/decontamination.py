@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tremor.session import new_work_dir, ship_package
 
 WORD = re.compile(r"\w+")
+#: Marks that part words in most texts.
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^`{|}~¡¿«»‘’“”–—…"
 #: Items searched for together; a larger benchmark is searched in several blocks.
 BLOCK_ITEMS = 400
 OCCURRENCES = "doc_id long, places array<int>, terms array<int>, documents array<long>"
@@ -26,6 +28,10 @@ PARTITIONS_ADDED = 64
 SLICE = 1024
 #: Passages multiplied at once, as a dense matrix of the terms that they use.
 PASSAGES_MULTIPLIED = 64
+#: Pairs of a passage and an item whose vectors are held at once.
+PAIRS_COMPARED = 4096
+#: Share of an item's least overlap that its commonest terms may make up without being counted.
+UNCOUNTED = 0.75
 
 
 @dataclass
@@ -53,6 +59,15 @@ def _read_items(rows: list) -> tuple[list[Item], dict[str, int]]:
     return items, numbers
 
 
+def words_of(text: str) -> list[str]:
+    """The matches of ``WORD``; splitting at blanks finds them faster, unless other characters than ``MARKS`` stand between words."""
+    spaced = text
+    for mark in MARKS:
+        spaced = spaced.replace(mark, " ")
+    words = spaced.split()
+    return words if "".join(words).isalnum() else WORD.findall(text)
+
+
 def _find_terms(numbers: dict[str, int]):
     """Where each document uses terms; one more row per partition counts documents per term."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +78,7 @@ def _find_terms(numbers: dict[str, int]):
         for batch in batches:
             rows = ([], [], [])
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                terms = np.array(list(map(number, WORD.findall((text.as_py() or "").lower()), repeat(-1))), np.int32)
+                terms = np.array(list(map(number, words_of((text.as_py() or "").lower()), repeat(-1))), np.int32)
                 places = np.flatnonzero(terms >= 0)
                 terms = terms[places]
                 documents[terms] += 1  # once for each term, however often it is repeated
@@ -107,12 +122,21 @@ class Stretches:
     def __len__(self) -> int:
         return len(self.document)
 
-    def running_sums(self, rows: np.ndarray, at: int, until: int) -> np.ndarray:
-        """Sums of the terms' rows from stretch ``at`` to each later one; their differences are the sums of passages."""
-        starts = self.starts[at:until + 1]
-        total = np.zeros((starts[-1] - starts[0] + 1, rows.shape[1]), rows.dtype)
-        np.cumsum(rows[self.term[starts[0]:starts[-1]]], axis=0, dtype=rows.dtype, out=total[1:])
-        return total[starts - starts[0]]
+    def running_sums(self, rows: np.ndarray, at: int, until: int, needed: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Sums of the terms' rows from stretch ``at`` to each later one; their differences are the sums of passages.
+
+        Only the ``needed`` ones of these stretches count, if they are given.
+        """
+        starts, ends = self.starts[at:until][needed], self.starts[at + 1:until + 1][needed]
+        fullest = np.argsort(starts - ends, kind="stable")  # those with an n-th term come before those without
+        starts, lengths = starts[fullest], (ends - starts)[fullest]
+        own = np.zeros((len(starts), rows.shape[1]), rows.dtype)
+        for n in range(lengths.max(initial=0)):
+            having = np.searchsorted(-lengths, -n)
+            own[:having] += rows[self.term[starts[:having] + n]]
+        total = np.zeros((rows.shape[1], len(starts) + 1), rows.dtype)
+        total[:, fullest + 1] = own.T
+        return np.cumsum(total, axis=1, dtype=rows.dtype).T
 
 
 def _item_matrix(items: list[Item], weights: np.ndarray) -> np.ndarray:
@@ -213,55 +237,85 @@ def _passage_sizes(items: list[Item], words: int) -> list[tuple[int, int, slice]
     return sizes
 
 
+def _telling_terms(items: list[Item], weights: np.ndarray, shared: float) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each term tells of each item, and how many such terms a passage needs to overlap enough.
+
+    A passage can match an item's commonest terms no more often than the item has them, so the others must
+    make up the rest. If all were counted, passages of common words alone would seem to overlap.
+    """
+    tells = np.zeros((len(weights), len(items)), bool)
+    enough = np.array([int(np.ceil(shared * len(i.terms))) for i in items])
+    rarity = np.where(weights > 0, weights, np.inf)  # words that no document uses are the rarest
+    for number, item in enumerate(items):
+        terms, repeats = np.unique(item.terms, return_counts=True)
+        order = np.argsort(rarity[terms], kind="stable")
+        common = np.cumsum(repeats[order]) <= UNCOUNTED * enough[number]
+        tells[terms[order[~common]], number] = True
+        enough[number] -= repeats[order[common]].sum()
+    return tells, enough
+
+
 def _compare(items: list[Item], weights: np.ndarray, basis: np.ndarray, cosine: float, shared: float):
     """Passages that repeat or reword an item.
 
-    A passage can only overlap enough if enough of its terms are the item's at all. That is counted
+    A passage can only overlap enough if it holds enough of the terms that tell of the item. That is counted
     for all pairs; the cosine and the common subsequence are found for those that pass.
     """
     items = sorted(items, key=lambda i: len(i.terms))  # items of one length stand side by side
     known = _item_matrix(items, weights) @ basis
     known = (known / (np.linalg.norm(known, axis=1, keepdims=True) + 1e-12)).astype(np.float32)
     weighted = (basis * weights[:, None]).astype(np.float32)
-    least = np.array([shared * len(i.terms) for i in items])
     words = max(4, len(items[0].terms) // 2)
     sizes = _passage_sizes(items, words)
     widest = max(size for size, *_ in sizes)
+    tells, enough = _telling_terms(items, weights, shared)
     # Running sums may wrap around: their differences are right as long as a passage's own count fits.
-    holds = np.zeros((len(weights), len(items)), np.min_scalar_type(widest * words))
-    for number, item in enumerate(items):
-        holds[item.terms, number] = 1
-    enough = np.ceil(least).astype(holds.dtype)
+    tells = tells.astype(np.min_scalar_type(widest * words))
+    enough = enough.astype(tells.dtype)
     where = [places_of(i.terms) for i in items]
 
+    def cosines(stretches: Stretches, at: int, until: int, begins: np.ndarray, ends: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Cosines of passages, given by their stretches from ``at`` on, with one item each."""
+        edges = np.bincount(begins, minlength=until - at + 1) - np.bincount(ends, minlength=until - at + 1)
+        covered = np.cumsum(edges[:-1]) > 0
+        before = np.concatenate(([0], np.cumsum(covered)))
+        latent = stretches.running_sums(weighted, at, until, covered)
+        passages, row = np.unique(begins * (until - at + 1) + ends, return_inverse=True)
+        begins, ends = np.divmod(passages, until - at + 1)
+        inside = latent[before[ends]] - latent[before[begins]]
+        inside /= np.linalg.norm(inside, axis=1, keepdims=True) + 1e-6
+        return np.concatenate([np.einsum("ij,ij->i", inside[row[i:i + PAIRS_COMPARED]], known[numbers[i:i + PAIRS_COMPARED]])
+                               for i in range(0, len(row), PAIRS_COMPARED)])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             stretches, found = Stretches(batch, words, widest), []
             ids, starts = batch.column(0).to_numpy(), stretches.starts
             for at in range(0, len(stretches), SLICE):
                 until = min(len(stretches), at + SLICE + widest)
-                held, latent = stretches.running_sums(holds, at, until), stretches.running_sums(weighted, at, until)
+                held, passages = stretches.running_sums(tells, at, until).T, []
                 for size, step, own in sizes:
                     last = max(0, min(SLICE, until - at - size + 1))
                     if not last:  # only empty stretches are left
                         continue
-                    full = held[size:size + last:step, own] - held[:last:step, own] >= enough[own]
-                    rows, numbers = np.divmod(np.flatnonzero(full), full.shape[1])
-                    if not len(rows):
+                    full = held[own, size:size + last:step] - held[own, :last:step] >= enough[own, None]
+                    numbers, rows = np.divmod(np.flatnonzero(full), full.shape[1])
+                    if len(rows):
+                        passages.append((rows * step, rows * step + size, numbers + own.start))
+                if not passages:
+                    continue
+                begins, ends, numbers = map(np.concatenate, zip(*passages))
+                near = cosines(stretches, at, until, begins, ends, numbers)
+                for pair in np.flatnonzero(near >= cosine):
+                    begin, number = at + begins[pair], numbers[pair]
+                    item, part = items[number], slice(starts[begin], starts[at + ends[pair]])
+                    terms = stretches.term[part].tolist()
+                    if len(item.answer.intersection(terms)) < len(item.answer) / 2:
                         continue
-                    passages, row = np.unique(rows, return_inverse=True)
-                    inside = latent[passages * step + size] - latent[passages * step]
-                    near = (inside @ known[own].T / (np.linalg.norm(inside, axis=1, keepdims=True) + 1e-6))[row, numbers]
-                    for pair in np.flatnonzero(near >= cosine):
-                        begin, item = at + rows[pair] * step, items[own.start + numbers[pair]]
-                        part = slice(starts[begin], starts[begin + size])
-                        terms = stretches.term[part].tolist()
-                        if len(item.answer.intersection(terms)) < len(item.answer) / 2:
-                            continue
-                        overlap = common_subsequence(where[own.start + numbers[pair]], len(item.terms), terms) / len(item.terms)
-                        if overlap >= shared:
-                            found.append((int(ids[stretches.document[begin]]), item.item_id, int(stretches.place[part][0]),
-                                          float(near[pair]), overlap))
+                    overlap = common_subsequence(where[number], len(item.terms), terms) / len(item.terms)
+                    if overlap >= shared:
+                        found.append((int(ids[stretches.document[begin]]), item.item_id, int(stretches.place[part][0]),
+                                      float(near[pair]), overlap))
             columns = zip(*found) if found else [[]] * 5
             types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
